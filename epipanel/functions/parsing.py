@@ -37,13 +37,13 @@ def parse_date(field: Column) -> Column:
     Impossible calendar days (2021-02-30) are NULL as well.
     """
     day = F.regexp_extract(field, DATE_WITH_OPTIONAL_TIME, 1)
-    return F.when(field.rlike(DATE_WITH_OPTIONAL_TIME), F.try_to_date(day, F.lit("yyyy-MM-dd")))
+    return F.when(field.rlike(DATE_WITH_OPTIONAL_TIME), F.try_to_date(day, "yyyy-MM-dd"))
 
 
 def is_exact_date(field: Column) -> Column:
     """True when the field is exactly a valid calendar date yyyy-mm-dd."""
     return F.coalesce(
-        field.rlike(DATE_ONLY) & F.try_to_date(field, F.lit("yyyy-MM-dd")).isNotNull(),
+        field.rlike(DATE_ONLY) & F.try_to_date(field, "yyyy-MM-dd").isNotNull(),
         F.lit(False),
     )
 

@@ -40,7 +40,7 @@ def read_extract_csv(spark: SparkSession, path: str, sep: str = ";", mode: str =
 
 
 def _typed_field(fields: Column, position: int, dtype: T.DataType) -> Column:
-    raw = empty_as_null(fields.getItem(position - 1))
+    raw = empty_as_null(F.get(fields, position - 1))
     if isinstance(dtype, T.LongType):
         return parse_long(raw)
     if isinstance(dtype, T.DateType):
@@ -106,10 +106,10 @@ def quarantine_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
     fields = split_fields(text, sep)
     bad_int = None
     for pos in INTEGER_FIELD_POSITIONS:
-        f = F.coalesce(fields.getItem(pos - 1), F.lit(""))
+        f = F.coalesce(F.get(fields, pos - 1), F.lit(""))
         term = (f != "") & ~f.rlike(INTEGER_PATTERN)
         bad_int = term if bad_int is None else (bad_int | term)
-    date_ok = is_exact_date(F.coalesce(fields.getItem(DATE_FIELD_POSITION - 1), F.lit("")))
+    date_ok = is_exact_date(F.coalesce(F.get(fields, DATE_FIELD_POSITION - 1), F.lit("")))
     reason = (F.when(text == "", F.lit("empty"))
               .when(~F.coalesce(F.size(fields) == F.col("_hdr"), F.lit(False)), F.lit("field_count"))
               .when(bad_int, F.lit("bad_integer"))
