@@ -9,6 +9,20 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A large table arrives in many splits and is left alone; a table stored as
+    one unsplittable file would otherwise be parsed and pre-aggregated by a
+    single task. Column pruning and pushed filters still apply below the
+    round-robin exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One stored table of the folder ``base`` (``<base>/<name>.parquet``)."""
     return spark.read.parquet(table_path(base, name))
@@ -20,8 +34,8 @@ def read_panel(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_landing_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Raw lines of the landed extract files."""
-    return read_table(spark, base, "landing_lines")
+    """Raw lines of the landed extract files, spread for the per-line parsing work."""
+    return spread(read_table(spark, base, "landing_lines"))
 
 
 def read_topic_messages(spark: SparkSession, base: str) -> DataFrame:
