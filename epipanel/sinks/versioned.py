@@ -43,3 +43,9 @@ def replace_versioned(df: DataFrame, name: str, partition_by: Sequence[str] = ()
         if partition_by:
             spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
     return folder
+
+
+def read_current(spark: SparkSession, name: str) -> DataFrame:
+    """The table's current version, even if another session switched it since this one last read it."""
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
