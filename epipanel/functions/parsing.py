@@ -27,8 +27,11 @@ def parse_long(field: Column) -> Column:
 
     '12.0', '1.234', '5,5', 'NA' and out-of-range values give NULL.
     """
-    # try_cast keeps out-of-range values NULL under ANSI mode.
-    return F.when(field.rlike(INTEGER_PATTERN), field.try_cast("bigint"))
+    # try_cast already rejects decimals, separators and text and keeps
+    # out-of-range values NULL; it would accept a leading '+' or blanks, which
+    # the strict form excludes.
+    strict = ~field.startswith("+") & (F.trim(field) == field)
+    return F.when(strict, field.try_cast("bigint"))
 
 
 def parse_date(field: Column) -> Column:
@@ -36,8 +39,10 @@ def parse_date(field: Column) -> Column:
 
     Impossible calendar days (2021-02-30) are NULL as well.
     """
-    day = F.regexp_extract(field, DATE_WITH_OPTIONAL_TIME, 1)
-    return F.when(field.rlike(DATE_WITH_OPTIONAL_TIME), F.try_to_date(day, "yyyy-MM-dd"))
+    plain = F.length(field) == 10
+    with_time = (F.length(field) > 10) & field.rlike(DATE_WITH_OPTIONAL_TIME)
+    return (F.when(plain & (F.substring(field, 5, 1) == "-"), F.try_to_date(field, "yyyy-MM-dd"))
+            .when(with_time, F.try_to_date(F.substring(field, 1, 10), "yyyy-MM-dd")))
 
 
 def is_exact_date(field: Column) -> Column:

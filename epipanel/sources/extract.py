@@ -39,8 +39,7 @@ def read_extract_csv(spark: SparkSession, path: str, sep: str = ";", mode: str =
             .csv(path))
 
 
-def _typed_field(fields: Column, position: int, dtype: T.DataType) -> Column:
-    raw = empty_as_null(F.get(fields, position - 1))
+def _typed_field(raw: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.LongType):
         return parse_long(raw)
     if isinstance(dtype, T.DateType):
@@ -59,12 +58,15 @@ def parse_landed_lines(lines: DataFrame, sep: str = ";", keep: tuple[str, ...] =
     """
     text = strip_carriage_return(F.col("line"))
     data = lines.where(F.col("line_no") > 1).withColumn("_text", text).where(F.col("_text") != "")
-    fields = split_fields(F.col("_text"), sep)
-    typed = [
-        _typed_field(F.col("_fields"), i + 1, dtype).alias(name)
-        for i, (name, dtype) in enumerate(PANEL_FIELDS)
-    ]
-    return data.withColumn("_fields", fields).select(*typed, *[F.col(c) for c in keep])
+    keep_cols = [F.col(c) for c in keep]
+    split = data.select(split_fields(F.col("_text"), sep).alias("_fields"), *keep_cols)
+    raw = split.select(*[empty_as_null(F.get(F.col("_fields"), i)).alias(f"_raw{i}")
+                         for i in range(len(PANEL_FIELDS))], *keep_cols)
+    typed = [_typed_field(F.col(f"_raw{i}"), dtype).alias(name) for i, (name, dtype) in enumerate(PANEL_FIELDS)]
+    # The record is emitted by a generator so that the line is split once:
+    # filters on parsed fields stay above it instead of being rewritten into
+    # the scan with the split repeated for every field they test.
+    return raw.select(F.inline(F.array(F.struct(*typed))), *keep_cols)
 
 
 def header_audit(lines: DataFrame, sep: str = ";") -> DataFrame:
