@@ -24,19 +24,24 @@ from epipanel.functions.parsing import (
     strip_byte_order_mark,
     strip_carriage_return,
 )
-from epipanel.schema import DATE_FIELD_POSITION, INTEGER_FIELD_POSITIONS, PANEL_COLUMNS, PANEL_FIELDS, PANEL_SCHEMA
+from epipanel.schema import DATE_FIELD_POSITION, INTEGER_FIELD_POSITIONS, PANEL_COLUMNS, PANEL_FIELDS
 
 
-def read_extract_csv(spark: SparkSession, path: str, sep: str = ";", mode: str = "PERMISSIVE") -> DataFrame:
+def read_extract_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Typed multi-file read of delimited extract files (a path or glob).
 
     Every file has its own header line, which is skipped; names in it are
-    ignored and fields bind by position. Malformed fields become NULL.
+    ignored and fields bind by position. Fields are read as text with quoting
+    disabled (names keep quotes, blanks and Unicode form), then converted by
+    the same strict rules as landed lines, so a malformed field becomes NULL
+    and never drops its row.
     """
-    return (spark.read.schema(PANEL_SCHEMA)
-            .option("header", "true").option("sep", sep).option("mode", mode)
-            .option("enforceSchema", "true").option("dateFormat", "yyyy-MM-dd")
-            .csv(path))
+    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in PANEL_COLUMNS])
+    raw = (spark.read.schema(text_schema)
+           .option("header", "true").option("sep", sep).option("mode", "PERMISSIVE")
+           .option("enforceSchema", "true").option("quote", "\u0000").option("escape", "\u0000")
+           .csv(path))
+    return raw.select(*[_typed_field(empty_as_null(F.col(n)), t).alias(n) for n, t in PANEL_FIELDS])
 
 
 def _typed_field(raw: Column, dtype: T.DataType) -> Column:
