@@ -13,8 +13,11 @@ from epipanel.schema import NATIONAL_LABEL
 
 
 def is_national(label: str = NATIONAL_LABEL) -> Column:
-    """Rows whose region is exactly the national label."""
-    return F.coalesce(F.col("region") == F.lit(label), F.lit(False))
+    """Rows whose region is exactly the national label (a plain equality, so it reaches the scan).
+
+    For use in filters: a NULL region gives NULL, which a filter drops.
+    """
+    return F.col("region") == F.lit(label)
 
 
 def is_not_national(label: str = NATIONAL_LABEL) -> Column:
