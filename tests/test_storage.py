@@ -68,3 +68,25 @@ def test_panel_index_docs_match_rows(spark, sf0001):
     assert docs.count() == read_panel(spark, sf0001).count()
     back = spark.read.schema(PANEL_SCHEMA).json(docs.select(F.col("doc").alias("value")).rdd.map(lambda r: r[0]))
     assert back.select(*PANEL_COLUMNS).exceptAll(read_panel(spark, sf0001)).count() == 0
+
+
+def test_merge_rewrites_only_touched_months(spark):
+    from epipanel.schema import LANDING_SCHEMA
+    stored = spark.createDataFrame(
+        [("Norte", "AM", "A", "13", "130001", None, None, dt.date(2021, m, 1), "1", 10, m, 1, 0, 0, None, None, "0")
+         for m in (1, 2, 3)] + [("Norte", "AM", "A", "13", "130001", None, None, None, "1", 10, 9, 1, 0, 0, None, None, "0")],
+        PANEL_SCHEMA)
+    storage.seed_panel_store(stored, "month_store")
+    before = {r[0]: r for r in spark.sql("SHOW PARTITIONS month_store").collect()}
+    # A made-up extract touching February only.
+    t = dt.datetime(2021, 7, 7)
+    lines = spark.createDataFrame([
+        ("f.csv", 1, "header", t),
+        ("f.csv", 2, "Norte;AM;A;13;130001;;;2021-02-01;1;10;99;1;0;0;;;0", t),
+    ], LANDING_SCHEMA)
+    months = storage.merge_into_store(spark, "month_store", storage.extract_rows_with_source(lines))
+    assert months == ["2021-02"]
+    view = storage.panel_store_view(spark, "month_store")
+    got = sorted(((r["report_date"] or dt.date.min), r["cases_total"]) for r in view.collect())
+    assert got == [(dt.date.min, 9), (dt.date(2021, 1, 1), 1), (dt.date(2021, 2, 1), 99), (dt.date(2021, 3, 1), 3)]
+    assert set(r[0] for r in spark.sql("SHOW PARTITIONS month_store").collect()) == set(before)
