@@ -133,3 +133,37 @@ def valid_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
 
 def extract_columns() -> list[str]:
     return list(PANEL_COLUMNS)
+
+
+def raw_file_audit(spark: SparkSession, path: str) -> DataFrame:
+    """Per raw file of a dataset path or glob: bytes on storage, lines, and data lines after the header.
+
+    Reads the files as text with Spark's file metadata, so the audit runs
+    where the files lie and in parallel, instead of a directory listing
+    on one machine.
+    """
+    text = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file_path"),
+                                        F.col("_metadata.file_size").alias("file_size"))
+    return text.groupBy("file_path").agg(
+        F.max("file_size").alias("bytes"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("value") != "").alias("_nonempty"),
+        F.max(F.when(F.col("value") != "", F.lit(1)).otherwise(0)).alias("_any"),
+    ).select("file_path", "bytes", "lines", (F.col("_nonempty") - F.col("_any")).alias("data_rows"))
+
+
+def raw_header_audit(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+    """Per raw file: its first line (byte-order mark and carriage return dropped) and field count.
+
+    Only the split that starts each file can hold its first line; within
+    that split, rows keep file order, so the smallest row id of the file is
+    its header.
+    """
+    text = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"))
+    first = text.where(F.col("block_start") == 0).withColumn("_row", F.monotonically_increasing_id())
+    heads = first.groupBy("file_path").agg(F.min_by("value", "_row").alias("header"))
+    header = strip_carriage_return(strip_byte_order_mark(F.col("header")))
+    return heads.select("file_path", header.alias("header"),
+                        F.size(split_fields(header, sep)).cast("int").alias("fields"))

@@ -61,3 +61,20 @@ def test_header_and_file_audit(spark):
     f = {r["file_name"]: (r["lines"], r["data_rows"], r["bytes"]) for r in file_audit(_lines(spark, rows)).collect()}
     assert f["a.csv"] == (2, 1, len(("﻿" + HEADER + "\r").encode()) + 1 + 3)
     assert f["b.csv"] == (2, 0, 2)
+
+
+def test_raw_file_audits(spark, tmp_path):
+    from epipanel.sources.extract import raw_file_audit, raw_header_audit
+    # Made-up extract files, written as raw bytes.
+    files = {
+        "a.csv": "﻿" + HEADER + "\r\nx;1\r\n\r\ny;2\r\n",
+        "b.csv": "region;state\nz;3\n",
+    }
+    for name, body in files.items():
+        (tmp_path / name).write_bytes(body.encode("utf-8"))
+    audit = {r["file_path"].rsplit("/", 1)[1]: r for r in raw_file_audit(spark, str(tmp_path / "*.csv")).collect()}
+    assert audit["a.csv"]["bytes"] == len(files["a.csv"].encode()) and audit["a.csv"]["lines"] == 4
+    assert audit["a.csv"]["data_rows"] == 2 and audit["b.csv"]["data_rows"] == 1
+    heads = {r["file_path"].rsplit("/", 1)[1]: (r["header"], r["fields"])
+             for r in raw_header_audit(spark, str(tmp_path / "*.csv")).collect()}
+    assert heads == {"a.csv": (HEADER, 17), "b.csv": ("region;state", 2)}
