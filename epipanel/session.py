@@ -22,6 +22,10 @@ DEFAULT_CONF = {
     "spark.hadoop.hive.exec.dynamic.partition.mode": "nonstrict",
     "spark.hadoop.hive.exec.max.dynamic.partitions": "100000",
     "spark.ui.enabled": "false",
+    # Streaming state (running maxima, seen keys) kept in RocksDB on local
+    # disk and checkpointed, so it can outgrow executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
