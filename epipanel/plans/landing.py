@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epipanel.sinks.tables import write_table
 from epipanel.sources import extract
 from epipanel.sources.tables import read_landing_lines
 
@@ -24,8 +25,16 @@ def landing_scan_job(spark: SparkSession, base: str) -> DataFrame:
     return landing_scan(read_landing_lines(spark, base))
 
 
-def landing_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
-    return extract.quarantine_lines(read_landing_lines(spark, base))
+def landing_quarantine_job(spark: SparkSession, base: str, quarantine_table: str = "landing_quarantine",
+                           valid_table: str = "landing_valid_lines") -> DataFrame:
+    """Set malformed landed lines aside with their reason and pass valid lines on, each to its table.
+
+    Both tables are replaced; the quarantine is returned as stored.
+    """
+    lines = read_landing_lines(spark, base)
+    write_table(extract.quarantine_lines(lines), quarantine_table)
+    write_table(extract.valid_lines(lines), valid_table)
+    return spark.table(quarantine_table)
 
 
 def header_audit_job(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.messages import DEATHS_CARD_FIELDS, card_problem, decode_deaths_card, message_text
 from epipanel.operators.resolve import pick_one
+from epipanel.sinks.tables import write_table
 from epipanel.sources.tables import read_topic_messages
 
 DEATHS_TOPIC = "topic-deaths-card"
@@ -82,8 +83,10 @@ def duplicate_deliveries_job(spark: SparkSession, base: str) -> DataFrame:
     return duplicate_deliveries(read_topic_messages(spark, base))
 
 
-def malformed_messages_job(spark: SparkSession, base: str) -> DataFrame:
-    return malformed_messages(read_topic_messages(spark, base))
+def malformed_messages_job(spark: SparkSession, base: str, table: str = "topic_quarantine") -> DataFrame:
+    """Keep messages that are not a complete card, with their reason, in a table (replaced); return it."""
+    write_table(malformed_messages(read_topic_messages(spark, base)), table)
+    return spark.table(table)
 
 
 def publish_gaps_job(spark: SparkSession, base: str) -> DataFrame:
