@@ -35,9 +35,6 @@ def is_municipal_row() -> Column:
     return F.col("municipality_code").isNotNull()
 
 
-def is_dated() -> Column:
-    return F.col("report_date").isNotNull()
-
 
 def unassigned_code() -> Column:
     """The code that marks cases not assigned to a municipality of the state."""

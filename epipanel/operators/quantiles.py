@@ -10,7 +10,6 @@ the quantile interpolates between them.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -78,8 +77,3 @@ def group_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
     out = q.groupBy(*groups).agg(F.max("n").alias("n"),
                                  *[F.max(F.when(F.col("_q") == nm, F.col("_v"))).alias(nm) for nm in names])
     return out.select(*groups, "n", *names)
-
-
-def rank_tolerance(n: int, rel: float = 0.01) -> int:
-    """Rank error allowed for an approximate quantile of n values."""
-    return math.floor(rel * n) + 1

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -73,12 +72,3 @@ def output_root(spark: SparkSession) -> str:
 def unique_suffix() -> str:
     """A short random suffix for run-scoped names."""
     return uuid.uuid4().hex[:12]
-
-
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be used by plain Python."""
-    if uri.startswith("file:"):
-        uri = uri[len("file:"):]
-        while uri.startswith("//"):
-            uri = uri[1:]
-    return os.path.normpath(uri)

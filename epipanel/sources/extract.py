@@ -36,11 +36,22 @@ def read_extract_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFram
     the same strict rules as landed lines, so a malformed field becomes NULL
     and never drops its row.
     """
-    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in PANEL_COLUMNS])
-    raw = (spark.read.schema(text_schema)
-           .option("header", "true").option("sep", sep).option("mode", "PERMISSIVE")
-           .option("enforceSchema", "true").option("quote", "\u0000").option("escape", "\u0000")
-           .csv(path))
+    raw = spark.read.schema(TEXT_SCHEMA).options(**csv_text_options(sep)).csv(path)
+    return typed_from_text(raw)
+
+
+# Every panel field as text: delimited files are read this way and converted by the strict rules.
+TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in PANEL_COLUMNS])
+
+
+def csv_text_options(sep: str = ";") -> dict[str, str]:
+    """CSV options for extract files: one header per file, no quoting, text kept byte for byte."""
+    return {"header": "true", "sep": sep, "mode": "PERMISSIVE", "enforceSchema": "true",
+            "quote": "\u0000", "escape": "\u0000"}
+
+
+def typed_from_text(raw: DataFrame) -> DataFrame:
+    """Typed panel columns from the 17 text columns (empty is NULL, malformed is NULL)."""
     return raw.select(*[_typed_field(empty_as_null(F.col(n)), t).alias(n) for n, t in PANEL_FIELDS])
 
 
@@ -94,9 +105,6 @@ def file_audit(lines: DataFrame) -> DataFrame:
     )
 
 
-QUARANTINE_REASONS = ("empty", "field_count", "bad_integer", "bad_date")
-
-
 def quarantine_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
     """Data lines that fail validation, with the first failing check as reason.
 
@@ -131,9 +139,6 @@ def valid_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
     return lines.where(F.col("line_no") > 1).join(bad, ["file_name", "line_no"], "left_anti")
 
 
-def extract_columns() -> list[str]:
-    return list(PANEL_COLUMNS)
-
 
 def raw_file_audit(spark: SparkSession, path: str) -> DataFrame:
     """Per raw file of a dataset path or glob: bytes on storage, lines, and data lines after the header.

@@ -78,3 +78,23 @@ def test_raw_file_audits(spark, tmp_path):
     heads = {r["file_path"].rsplit("/", 1)[1]: (r["header"], r["fields"])
              for r in raw_header_audit(spark, str(tmp_path / "*.csv")).collect()}
     assert heads == {"a.csv": (HEADER, 17), "b.csv": ("region;state", 2)}
+
+
+def test_streamed_csv_files_equal_batch_read(spark, tmp_path):
+    from epipanel.sources.extract import read_extract_csv
+    from epipanel.streaming.sources import extract_csv_stream
+    src = tmp_path / "landing"
+    src.mkdir()
+    # Made-up extract files with a byte-order mark, CRLF endings, a bad integer and a short line.
+    (src / "a.csv").write_bytes(("﻿" + HEADER + "\r\nNorte;AM;A;13;130001;;;2021-07-06;27;10;5;1;0;0;;;0\r\n").encode())
+    (src / "b.csv").write_bytes((HEADER + "\nSul;PR;B ;41;410001;;;2021-07-06 10:00:00;27;12.0;7\n").encode())
+    query = (extract_csv_stream(spark, str(src)).writeStream.format("memory").queryName("csv_stream_test")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    streamed = spark.table("csv_stream_test")
+    batch = read_extract_csv(spark, str(src / "*.csv"))
+    assert streamed.count() == 2
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    b = batch.where("state = 'PR'").first()
+    assert b["municipality"] == "B " and b["population"] is None and b["cases_total"] == 7
+    assert str(b["report_date"]) == "2021-07-06" and b["cases_new"] is None
