@@ -1,18 +1,21 @@
 """Resolve repeated and conflicting reports, and pick latest rows.
 
-All pickers are aggregates over a struct whose leading fields are the
-ordering: ``max(struct(a, b, ...))`` keeps the row with the largest ``a``,
-then ``b``, ..., and because NULL orders below any value it behaves like
-"descending, NULLs last". Being an aggregate, it combines map-side before
-the shuffle, so a key with millions of copies costs one row per task rather
-than one task holding every copy.
+A grouped pick keeps, per key, the first row in a descending, NULLs-last
+order of the given columns (the carried columns break remaining ties). It is
+written as ``row_number() == 1`` so Spark limits each key to one row inside
+every task before the shuffle and again after it: a key with millions of
+copies costs one row per task rather than one task holding every copy.
+
+The ungrouped pick is ``max(struct(a, b, ...))``: it keeps the row with the
+largest ``a``, then ``b``, ..., and because NULL orders below any value it
+behaves the same way; an ungrouped aggregate always returns one row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.schema import PANEL_COLUMNS, PLACE_DAY_KEY, RESOLUTION_ORDER
@@ -30,8 +33,9 @@ def pick_by_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     Output columns: keys, then order and carry columns (each once).
     """
     fields = [c for c in dict.fromkeys([*order, *carry]) if c not in keys]
-    picked = df.groupBy(*keys).agg(_pick([c for c in order if c not in keys], fields).alias("_pick"))
-    return picked.select(*keys, *[F.col("_pick." + c).alias(c) for c in fields])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in fields])
+    ranked = df.select(*keys, *fields).withColumn("_rank", F.row_number().over(w))
+    return ranked.where(F.col("_rank") == 1).select(*keys, *fields)
 
 
 def pick_one(df: DataFrame, order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:

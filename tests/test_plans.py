@@ -33,8 +33,10 @@ def test_state_summary_prunes_columns_and_aggregates_map_side(spark, sf0001):
 
 
 def test_resolution_combines_copies_before_the_shuffle(spark, sf0001):
-    plan = _plan(quality.panel_dedup(read_panel(spark, sf0001)))
-    assert plan.index("partial_max") > plan.index("Exchange hashpartitioning")
+    text = _plan(quality.panel_dedup(read_panel(spark, sf0001)))
+    # The tree prints top-down: the per-task limit appears below (after) the exchange.
+    exchange = text.index("Exchange hashpartitioning")
+    assert "WindowGroupLimit" in text[exchange:] and "Partial" in text[exchange:]
 
 
 def test_top_k_limits_before_the_shuffle(spark, sf0001):
