@@ -10,6 +10,7 @@ quarantine lists what was malformed and why.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epipanel.sinks.tables import write_table
 from epipanel.sources import extract
@@ -25,16 +26,27 @@ def landing_scan_job(spark: SparkSession, base: str) -> DataFrame:
     return landing_scan(read_landing_lines(spark, base))
 
 
-def landing_quarantine_job(spark: SparkSession, base: str, quarantine_table: str = "landing_quarantine",
-                           valid_table: str = "landing_valid_lines") -> DataFrame:
-    """Set malformed landed lines aside with their reason and pass valid lines on, each to its table.
+def landing_quarantine_job(spark: SparkSession, base: str, table: str = "landing_checked") -> DataFrame:
+    """Check every landed data line once and store them all, partitioned by outcome.
 
-    Both tables are replaced; the quarantine is returned as stored.
+    The 'quarantined' partition keeps malformed lines with their reason; the
+    'valid' partition passes valid lines on unchanged. The table is replaced
+    on each run; the quarantine is returned as stored.
     """
-    lines = read_landing_lines(spark, base)
-    write_table(extract.quarantine_lines(lines), quarantine_table)
-    write_table(extract.valid_lines(lines), valid_table)
-    return spark.table(quarantine_table)
+    checked = extract.check_lines(read_landing_lines(spark, base)).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined")))
+    write_table(checked, table, partition_by=["outcome"])
+    return quarantined_lines(spark, table)
+
+
+def quarantined_lines(spark: SparkSession, table: str = "landing_checked") -> DataFrame:
+    """The quarantined lines of a checked-lines table, with their reason."""
+    return spark.table(table).where(F.col("outcome") == "quarantined").select("file_name", "line_no", "reason", "line")
+
+
+def passed_lines(spark: SparkSession, table: str = "landing_checked") -> DataFrame:
+    """The valid lines of a checked-lines table, unchanged."""
+    return spark.table(table).where(F.col("outcome") == "valid").select("file_name", "line_no", "line", "landed_at")
 
 
 def header_audit_job(spark: SparkSession, base: str) -> DataFrame:

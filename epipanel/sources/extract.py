@@ -105,8 +105,8 @@ def file_audit(lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
-    """Data lines that fail validation, with the first failing check as reason.
+def check_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
+    """Every data line with ``reason``: the first failing check, or NULL for a valid line.
 
     Checks in order: 'empty', 'field_count' (differs from the file's header),
     'bad_integer' (an integer field that is set but not digits),
@@ -129,14 +129,17 @@ def quarantine_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
               .when(~F.coalesce(F.size(fields) == F.col("_hdr"), F.lit(False)), F.lit("field_count"))
               .when(bad_int, F.lit("bad_integer"))
               .when(~date_ok, F.lit("bad_date")))
-    flagged = data.select("file_name", "line_no", reason.alias("reason"), "line")
-    return flagged.where(F.col("reason").isNotNull())
+    return data.select("file_name", "line_no", reason.alias("reason"), "line", "landed_at")
+
+
+def quarantine_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
+    """Data lines that fail validation, with the first failing check as reason; the line unchanged."""
+    return check_lines(lines, sep).where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
 
 
 def valid_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
     """Data lines that pass every check, unchanged."""
-    bad = quarantine_lines(lines, sep).select("file_name", "line_no")
-    return lines.where(F.col("line_no") > 1).join(bad, ["file_name", "line_no"], "left_anti")
+    return check_lines(lines, sep).where(F.col("reason").isNull()).select("file_name", "line_no", "line", "landed_at")
 
 
 

@@ -98,3 +98,13 @@ def test_streamed_csv_files_equal_batch_read(spark, tmp_path):
     b = batch.where("state = 'PR'").first()
     assert b["municipality"] == "B " and b["population"] is None and b["cases_total"] == 7
     assert str(b["report_date"]) == "2021-07-06" and b["cases_new"] is None
+
+
+def test_checked_lines_split_into_quarantine_and_valid(spark, sf0001):
+    from epipanel.plans.landing import landing_quarantine_job, passed_lines
+    from epipanel.sources.tables import read_landing_lines
+    quarantined = landing_quarantine_job(spark, sf0001, table="checked_test")
+    valid = passed_lines(spark, "checked_test")
+    data = read_landing_lines(spark, sf0001).where("line_no > 1")
+    assert quarantined.count() + valid.count() == data.count()
+    assert valid.exceptAll(data.select(*valid.columns)).count() == 0
