@@ -274,12 +274,13 @@ def case_forecast(panel: DataFrame, horizon: int = HORIZON) -> DataFrame:
     s = state_series(panel).select(*STATE_KEY, "report_date", "cases_new")
     last = s.select(F.max("report_date")).first()[0]
     if last is None:
-        return panel.sparkSession.createDataFrame([], FORECAST_SCHEMA)
+        return panel.sparkSession.createDataFrame([], FORECAST_SCHEMA).drop("model")
     cutoff_days = (last - datetime.date(1970, 1, 1)).days - horizon
     train = s.where(F.unix_date("report_date") <= cutoff_days).select(
         *STATE_KEY, F.unix_date("report_date").alias("day"),
         F.coalesce(F.col("cases_new"), F.lit(0)).cast("double").alias("value"))
-    return train.groupBy(*STATE_KEY).applyInPandas(_forecast_state(cutoff_days), FORECAST_SCHEMA)
+    forecasts = train.groupBy(*STATE_KEY).applyInPandas(_forecast_state(cutoff_days), FORECAST_SCHEMA)
+    return forecasts.select(*STATE_KEY, "forecast_date", "predicted")
 
 
 def reproduction_number_job(spark: SparkSession, base: str) -> DataFrame:
