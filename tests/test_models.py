@@ -133,3 +133,19 @@ def test_curve_clustering_separates_timing(spark):
     assert len({by[f"1300{j:02d}"] for j in range(6)}) == 1
     assert len({by[f"1300{j:02d}"] for j in range(6, 12)}) == 1
     assert by["130000"] != by["130011"]
+
+
+def test_exact_quantiles_with_ties_do_not_depend_on_partitioning(spark):
+    rng = np.random.default_rng(11)
+    # Made-up values with heavy ties: integers drawn from a small range.
+    vals = [("a", float(v)) for v in rng.integers(0, 5, size=997)] + [("b", float(v)) for v in rng.integers(0, 3, size=4)]
+    df = spark.createDataFrame(vals, "g string, v double")
+    results = []
+    for parts in (1, 7, 23):
+        got = {r["g"]: (r["n"], r["p25"], r["p50"], r["p75"])
+               for r in group_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], partitions=parts).collect()}
+        results.append(got)
+    assert results[0] == results[1] == results[2]
+    for g in ("a", "b"):
+        xs = np.array([v for k, v in vals if k == g])
+        assert results[0][g][1:] == tuple(float(np.quantile(xs, p)) for p in (0.25, 0.5, 0.75))
