@@ -50,3 +50,13 @@ def test_top_k_limits_before_the_shuffle(spark, sf0001):
 def test_no_python_in_relational_queries(spark, sf0001, build):
     plan = _plan(build(read_panel(spark, sf0001)))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_resolution_ignores_copies_and_partitioning(spark, sf0001):
+    panel = read_panel(spark, sf0001)
+    once = quality.panel_dedup(panel)
+    twice = quality.panel_dedup(panel.unionByName(panel).repartition(7))
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    latest = places.municipal_latest(panel)
+    again = places.municipal_latest(panel.unionByName(panel.sample(0.3, seed=5)).repartition(5))
+    assert latest.exceptAll(again).count() == 0 and again.exceptAll(latest).count() == 0
