@@ -27,11 +27,8 @@ def parse_long(field: Column) -> Column:
 
     '12.0', '1.234', '5,5', 'NA' and out-of-range values give NULL.
     """
-    # try_cast already rejects decimals, separators and text and keeps
-    # out-of-range values NULL; it would accept a leading '+' or blanks, which
-    # the strict form excludes.
-    strict = ~field.startswith("+") & (F.trim(field) == field)
-    return F.when(strict, field.try_cast("bigint"))
+    # try_cast alone would accept a leading '+' and surrounding white space
+    return F.when(field.rlike(r"\A-?[0-9]+\z"), field.try_cast("bigint"))
 
 
 def parse_date(field: Column) -> Column:
@@ -55,7 +52,7 @@ def is_exact_date(field: Column) -> Column:
 
 def strip_carriage_return(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def strip_byte_order_mark(line: Column) -> Column:

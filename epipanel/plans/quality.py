@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.calendar import epi_week_label
 from epipanel.operators.levels import is_national, is_not_national, is_state_row, unassigned_code
-from epipanel.operators.resolve import null_safe_join, resolve_place_days
-from epipanel.schema import PANEL_COLUMNS, PLACE_DAY_KEY, PLACE_KEY
+from epipanel.operators.resolve import null_safe_join, pick_by_group, resolve_place_days
+from epipanel.schema import PANEL_COLUMNS, PLACE_DAY_KEY, PLACE_KEY, RESOLUTION_ORDER
 from epipanel.plans.places import national_latest_day
 from epipanel.sources.tables import read_panel
 
 
 def panel_dedup(panel: DataFrame) -> DataFrame:
-    """One row per place and day: repeats and conflicts resolved by the fixed order."""
-    return resolve_place_days(panel).select(*PANEL_COLUMNS)
+    """One row per place and day: repeats and conflicts resolved by the fixed order.
+
+    NULL is a key value like any other, so reports without a date are kept too.
+    """
+    return pick_by_group(panel, PLACE_DAY_KEY, RESOLUTION_ORDER, PANEL_COLUMNS).select(*PANEL_COLUMNS)
 
 
 def exact_repeats(panel: DataFrame) -> DataFrame:
@@ -273,7 +276,7 @@ _DEDUP_ALL = f"""(SELECT * EXCLUDE (rn) FROM (
   FROM case_panel WHERE report_date IS NOT NULL) WHERE rn = 1)"""
 _ALL = ", ".join(PANEL_COLUMNS)
 
-PANEL_DEDUP_SQL = f"SELECT {_ALL} FROM {_DEDUP_ALL} d"
+PANEL_DEDUP_SQL = f"SELECT {_ALL} FROM {_DEDUP_ALL.replace('WHERE report_date IS NOT NULL', '')} d"
 
 EXACT_REPEATS_SQL = f"SELECT {_ALL}, count(*) AS copies FROM case_panel GROUP BY ALL HAVING count(*) > 1"
 

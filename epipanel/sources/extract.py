@@ -151,13 +151,15 @@ def raw_file_audit(spark: SparkSession, path: str) -> DataFrame:
     on one machine.
     """
     text = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file_path"),
-                                        F.col("_metadata.file_size").alias("file_size"))
+                                        F.col("_metadata.file_size").alias("file_size"),
+                                        F.struct(F.col("_metadata.file_block_start"),
+                                                 F.monotonically_increasing_id()).alias("place"))
     return text.groupBy("file_path").agg(
         F.max("file_size").alias("bytes"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("value") != "").alias("_nonempty"),
-        F.max(F.when(F.col("value") != "", F.lit(1)).otherwise(0)).alias("_any"),
-    ).select("file_path", "bytes", "lines", (F.col("_nonempty") - F.col("_any")).alias("data_rows"))
+        F.min_by(F.col("value") != "", "place").cast("int").alias("_header"),
+    ).select("file_path", "bytes", "lines", (F.col("_nonempty") - F.col("_header")).alias("data_rows"))
 
 
 def raw_header_audit(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
