@@ -102,7 +102,7 @@ def split_waves(dates: np.ndarray, cases: np.ndarray, min_gap_days: int = 42,
     smooth = smooth.rolling(14, min_periods=1, center=True).mean().to_numpy()
     top = float(smooth.max())
     if top <= 0:
-        return [(0, int(np.argmax(cases)), n - 1)]
+        return []  # no cases, no wave
     candidates = [i for i in range(n) if (i == 0 or smooth[i] >= smooth[i - 1])
                   and (i == n - 1 or smooth[i] > smooth[i + 1])]
     peaks: list[int] = []
@@ -241,7 +241,7 @@ def _candidates(history: np.ndarray, horizon: int) -> dict[str, np.ndarray]:
     return out
 
 
-def _forecast_state(cutoff_days: int):
+def _forecast_state(cutoff_days: int, horizon: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("day")
         region, state = pdf["region"].iloc[0], pdf["state"].iloc[0]
@@ -251,11 +251,11 @@ def _forecast_state(cutoff_days: int):
         full = np.zeros(cutoff_days - first + 1)
         known = pdf[pdf["day"] <= cutoff_days]
         full[known["day"].to_numpy() - first] = known["value"].to_numpy(dtype="float64")
-        candidates = _candidates(full, HORIZON)
+        candidates = _candidates(full, horizon)
         model = "blend" if "blend" in candidates else "seasonal_naive"
         preds = candidates[model]
         preds = np.maximum(np.nan_to_num(preds, nan=0.0, posinf=0.0, neginf=0.0), 0.0)
-        dates = [pd.Timestamp("1970-01-01") + pd.Timedelta(days=cutoff_days + i) for i in range(1, HORIZON + 1)]
+        dates = [pd.Timestamp("1970-01-01") + pd.Timedelta(days=cutoff_days + i) for i in range(1, horizon + 1)]
         return pd.DataFrame({"region": region, "state": state, "forecast_date": [d.date() for d in dates],
                              "predicted": preds, "model": model})
     return run
@@ -279,7 +279,7 @@ def case_forecast(panel: DataFrame, horizon: int = HORIZON) -> DataFrame:
     train = s.where(F.unix_date("report_date") <= cutoff_days).select(
         *STATE_KEY, F.unix_date("report_date").alias("day"),
         F.coalesce(F.col("cases_new"), F.lit(0)).cast("double").alias("value"))
-    forecasts = train.groupBy(*STATE_KEY).applyInPandas(_forecast_state(cutoff_days), FORECAST_SCHEMA)
+    forecasts = train.groupBy(*STATE_KEY).applyInPandas(_forecast_state(cutoff_days, horizon), FORECAST_SCHEMA)
     return forecasts.select(*STATE_KEY, "forecast_date", "predicted")
 
 

@@ -116,7 +116,8 @@ def check_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
     header_fields = (lines.where(F.col("line_no") == 1)
                      .groupBy("file_name")
                      .agg(F.max(F.size(split_fields(strip_carriage_return(F.col("line")), sep))).alias("_hdr")))
-    data = lines.where(F.col("line_no") > 1).join(header_fields, "file_name", "left")
+    # one small row per file, so the lines stay where they are
+    data = lines.where(F.col("line_no") > 1).join(F.broadcast(header_fields), "file_name", "left")
     text = strip_carriage_return(F.col("line"))
     fields = split_fields(text, sep)
     bad_int = None

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("case_panel", "landing_lines", "topic_messages")
+TABLES = ("case_panel", "landing_lines", "topic_messages", "count_versions")
 
 
 def data_dir(scale: str) -> str:
