@@ -36,11 +36,20 @@ def _compressor() -> zstandard.ZstdCompressor:
 
 
 def novelty(text: str, start: int, end: int) -> float:
-    """Compressed bytes for each character that ``text[start:end]`` adds to its surroundings."""
-    around = (text[max(0, start - CONTEXT):start] + text[end:end + CONTEXT]).encode("utf-8", "surrogatepass")
-    own = text[start:end].encode("utf-8", "surrogatepass")
-    size = _compressor().compress
-    return max(0, len(size(around + own)) - len(size(around))) / max(1, len(own))
+    """Compressed bytes for each character that ``text[start:end]`` adds to its surroundings.
+
+    Other copies of the string are taken out of the surroundings: a credential is no less
+    random for being named twice.
+    """
+    own = text[start:end]
+    core, size = own.strip("+/_=.~-"), len(own)
+    # a copy that the edge cuts lies in the outermost characters, which are left out
+    before, after = max(0, start - CONTEXT - size), end + CONTEXT + size
+    around = (text[before:start].replace(core, "")[size if before else 0:]
+              + text[end:after].replace(core, "")[:None if after >= len(text) else -size])
+    around, own = (x.encode("utf-8", "surrogatepass") for x in (around, own))
+    compressed = _compressor().compress
+    return max(0, len(compressed(around + own)) - len(compressed(around))) / max(1, len(own))
 
 
 def secret_spans(text: str | None) -> list[tuple[int, int, int]]:
