@@ -16,40 +16,63 @@ ASSIGN = re.compile(
 # a run below the least length can't hold a longer one, so the length stands in the pattern
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# words after which a credential may follow, and the string that follows within a few characters
+# words after which a credential may follow, and the string that follows after blanks, line breaks and a few signs;
+# the string is only looked at, as it may hold the word that another credential follows
 SENSITIVE = re.compile(
-    r"""(?:auth|bearer|credential|private|passphrase|passwd|password|secret|token|key|pwd)\w{0,12}\W{1,4}"""
-    r"""([A-Za-z0-9+/_=.~-]{12,200})""", re.I | re.A)
+    r"""(?:auth|bearer|credential|private|passphrase|passwd|password|secret|token|key|pwd)\w{0,12}(?=\W)\s*"""
+    r"""(?:[^\w\s]\s*){0,4}(?=([A-Za-z0-9+/_=.~-]{12,}))""", re.I | re.A)
+# lines of a private key after its header; line breaks may be escaped, and the last line may be short
+PEM = re.compile(
+    r"""-----BEGIN\x20[A-Z0-9\x20]*PRIVATE\x20KEY(?:\x20BLOCK)?-----(?:\s|\\[nr])*(?:[A-Za-z-]+:\x20[^\n\\]*(?:\s|\\[nr])+)*"""
+    r"""([A-Za-z0-9+/=]{12,}(?:(?:\s|\\[nr])+[A-Za-z0-9+/=]{12,})*(?:(?:\s|\\[nr])+[A-Za-z0-9+/=]+(?=(?:\s|\\[nr])*-----END))?)""")
 IDENTIFIERS = (
     b"password passwd secret token api_key apikey access_key private_key client_secret authorization bearer "
     b"credential username user_name account config settings default example localhost database connection "
     b"string value return import function class public static void const self none true false null "
     b"https://www.example.com/path/index.html application/json content-type get_value set_value max_length")
+# ordinary text, so that the compressor knows how common each letter is
+PROSE = (
+    "the people of the town were waiting for an answer and there was nothing else that could be done about it before "
+    "the next morning. information on the organisation and administration of the international conference is available "
+    "from the government department. die verwaltung der stadt hat eine neue verordnung und die bedeutung der entwicklung "
+    "beschrieben. la administración de la organización y la información sobre el desarrollo de la situación en el país "
+    "son responsables. les conditions de cette situation ont été présentées dans le développement de l'organisation "
+    "avec une communication. ")
 CONTEXT = 400  # characters on each side that a candidate is weighed against
-NOVEL_BYTES = 0.6  # marginal compressed bytes for each character from which a string counts as random
+# capitals of names such as MAX_SIZE and getValue, and the signs that join words
+CAPITALS = re.compile(r"(?<![A-Za-z])[A-Z]{2,}(?![A-Za-z])|(?<![A-Z])[A-Z](?=[a-z]{2})")
+JOINTS = str.maketrans("_.-", "   ")
+PIECE = 200  # characters of a long string that are measured at a time
+NOVEL_BYTES = 0.7  # marginal compressed bytes for each character from which a string counts as random
 
 
 @lru_cache(maxsize=1)
 def _compressor() -> zstandard.ZstdCompressor:
     words = zstandard.ZstdCompressionDict(IDENTIFIERS, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=9, dict_data=words, write_checksum=False, write_content_size=False)
+    return zstandard.ZstdCompressor(level=19, dict_data=words, write_checksum=False, write_content_size=False)
 
 
 def novelty(text: str, start: int, end: int) -> float:
     """Compressed bytes for each character that ``text[start:end]`` adds to its surroundings.
 
-    Other copies of the string are taken out of the surroundings: a credential is no less
+    Of a long string, the piece that adds most counts. Names in capitals or of joined words
+    are measured as the words they hold. Other copies of the string are taken out of the surroundings: a credential is no less
     random for being named twice.
     """
     own = text[start:end]
     core, size = own.strip("+/_=.~-"), len(own)
     # a copy that the edge cuts lies in the outermost characters, which are left out
     before, after = max(0, start - CONTEXT - size), end + CONTEXT + size
-    around = (text[before:start].replace(core, "")[size if before else 0:]
+    around = (PROSE + text[before:start].replace(core, "")[size if before else 0:]
               + text[end:after].replace(core, "")[:None if after >= len(text) else -size])
-    around, own = (x.encode("utf-8", "surrogatepass") for x in (around, own))
+    around = around.encode("utf-8", "surrogatepass")
+    own = CAPITALS.sub(lambda m: m[0].lower(), own).translate(JOINTS).encode("utf-8", "surrogatepass")
     compressed = _compressor().compress
-    return max(0, len(compressed(around + own)) - len(compressed(around))) / max(1, len(own))
+    known = len(compressed(around))
+    pieces = [own[i:i + PIECE] for i in range(0, len(own), PIECE)]
+    if len(pieces) > 1:
+        pieces[-1] = own[-PIECE:]
+    return max((len(compressed(around + x)) - known) / max(1, len(x)) for x in pieces or [b""])
 
 
 def secret_spans(text: str | None) -> list[tuple[int, int, int]]:
@@ -58,9 +81,11 @@ def secret_spans(text: str | None) -> list[tuple[int, int, int]]:
     spans = [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), m.end(), 1) for m in ACCESS.finditer(text)]
     spans += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
-    for m in SENSITIVE.finditer(text):
-        if re.search(r"[0-9]", m[1]) and novelty(text, *m.span(1)) >= NOVEL_BYTES:
+    reached = 0
+    for m in sorted((*PEM.finditer(text), *SENSITIVE.finditer(text)), key=lambda m: m.start(1)):
+        if m.start(1) >= reached and novelty(text, *m.span(1)) >= NOVEL_BYTES:
             spans.append((*m.span(1), 3))
+            reached = m.end(1)
     return sorted(spans, key=lambda s: (s[0], s[2]))
 
 
