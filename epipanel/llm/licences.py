@@ -27,7 +27,6 @@ TEMPLATES = {
     "mpl-2.0": ("this source code form is subject to the terms of the mozilla public license v 2 0",
                 ("mozilla public license",)),
 }
-RARE_WORDS = 8  # licence words looked up in each file
 AGREEING = 0.5  # share of a template's words that must stand at the same relative position
 SEPARATORS = bytes(i if i >= 128 or chr(i) in "0123456789abcdefghijklmnopqrstuvwxyz" else 32 for i in range(256))
 VOCABULARY = frozenset(w.encode() for passage, _ in TEMPLATES.values() for w in passage.split())
@@ -52,24 +51,24 @@ def places(words: list[bytes], phrase: str) -> list[int]:
 
 
 class LicenceIndex:
-    """Template postings (template, position) by word, and each word's weight in the corpus."""
+    """Postings (template, position) of each template's rarest words.
+
+    They cover so many positions that two of them at least are in place wherever a share of ``AGREEING`` is.
+    """
 
     def __init__(self, idf: dict[bytes, float]):
-        self.idf = idf
         self.templates = {label: passage.encode().split() for label, (passage, _) in TEMPLATES.items()}
         self.postings: dict[bytes, list[tuple[str, int]]] = defaultdict(list)
         for label, passage in self.templates.items():
-            for i, word in enumerate(passage):
+            ranked = sorted(enumerate(passage), key=lambda x: (-idf.get(x[1], 0.0), x))
+            for i, word in ranked[:math.floor(len(passage) * (1 - AGREEING)) + 2]:
                 self.postings[word].append((label, i))
 
     def match(self, words: list[bytes]) -> dict[str, float]:
         """Share of each verified template that the text holds in place."""
-        own = sorted(VOCABULARY.intersection(words), key=lambda w: (-self.idf.get(w, 0.0), w))[:RARE_WORDS]
-        if len(own) < 2:
-            return {}
-        rare, votes = set(own), Counter()
+        votes = Counter()
         for at, word in enumerate(words):
-            if word in rare:
+            if word in self.postings:
                 votes.update((label, at - i) for label, i in self.postings[word])
         best: dict[str, float] = {}
         for (label, start), agreeing in votes.items():
