@@ -155,31 +155,43 @@ LOGISTIC_SCHEMA = ("region string, state string, wave int, start_date date, end_
                    "final_size double, growth_rate double, midpoint_date date, rmse double")
 
 
-def fit_logistic(t: np.ndarray, y: np.ndarray) -> tuple[float, float, float, float] | None:
+def _logistic_at(k: float, t: np.ndarray, y: np.ndarray) -> tuple[float, float, float, float] | None:
+    """The curve (K, r, t0, rmse) of final size ``k``; None if it doesn't grow."""
+    mask = y > 0
+    share = y[mask] / k
+    # an error in y counts 1 / (share * (1 - share)) times in the logit, most where the curve is flat
+    slope, intercept = np.polyfit(t[mask], np.log(1.0 / share - 1.0), 1, w=share * (1.0 - share))
+    r = -slope
+    if r <= 0:
+        return None
+    t0 = intercept / r
+    pred = k / (1.0 + np.exp(np.clip(-r * (t - t0), -700, 700)))
+    return float(k), float(r), float(t0), float(np.sqrt(np.mean((pred - y) ** 2)))
+
+
+def fit_logistic(t: np.ndarray, y: np.ndarray) -> tuple[float | None, float, float | None, float] | None:
     """Least-squares logistic y = K / (1 + exp(-r (t - t0))): returns (K, r, t0, rmse).
 
     For each candidate final size K the logit ln(K/y - 1) is linear in t, so
-    r and t0 come from a straight-line fit; the K with the smallest squared
-    error on the original scale wins.
+    r and t0 come from a weighted straight-line fit; the K with the smallest squared
+    error on the original scale wins. Candidates exceed the observed total by a billionth
+    of it to a million times it, and are then narrowed down around the best. The observed total
+    is itself the lower bound. If the largest candidate is best, the data set no upper bound: K and t0 are None.
     """
-    mask = y > 0
-    if mask.sum() < 3:
+    if (y > 0).sum() < 3:
         return None
     ymax = float(y.max())
-    best = None
-    for factor in np.concatenate([np.linspace(1.001, 1.2, 40), np.linspace(1.2, 4.0, 57)[1:]]):
-        k = ymax * factor
-        z = np.log(k / y[mask] - 1.0)
-        slope, intercept = np.polyfit(t[mask], z, 1)
-        r = -slope
-        if r <= 0:
-            continue
-        t0 = intercept / r
-        pred = k / (1.0 + np.exp(-r * (t - t0)))
-        err = float(np.sqrt(np.mean((pred - y) ** 2)))
-        if best is None or err < best[3]:
-            best = (float(k), float(r), float(t0), err)
-    return best
+    excess = np.geomspace(1e-9, 1e6, 301)
+    for narrowing in range(4):
+        fits = [_logistic_at(ymax * (1.0 + x), t, y) for x in excess]
+        errors = np.array([np.inf if f is None else f[3] for f in fits])
+        best = int(errors.argmin())
+        if fits[best] is None:
+            return None
+        if narrowing == 0 and best == len(excess) - 1:
+            return None, fits[best][1], None, fits[best][3]
+        excess = np.geomspace(excess[max(best - 1, 0)], excess[min(best + 1, len(excess) - 1)], 21)
+    return fits[best]
 
 
 def _logistic_of_state(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -199,7 +211,7 @@ def _logistic_of_state(pdf: pd.DataFrame) -> pd.DataFrame:
             continue
         size, rate, t0, rmse = fit
         # A midpoint far outside the wave means the curve did not bend; leave it unknown.
-        midpoint = start.date() + datetime.timedelta(days=round(t0)) if abs(t0) < 3650 else None
+        midpoint = start.date() + datetime.timedelta(days=round(t0)) if t0 is not None and abs(t0) < 3650 else None
         rows.append((pdf["region"].iloc[0], pdf["state"].iloc[0], k, start.date(), pd.Timestamp(dates[e]).date(),
                      len(seg), size, rate, midpoint, rmse))
     return pd.DataFrame(rows, columns=["region", "state", "wave", "start_date", "end_date", "points",
@@ -207,7 +219,10 @@ def _logistic_of_state(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def logistic_growth_fit(panel: DataFrame) -> DataFrame:
-    """Per state and wave, a logistic fit of cumulative cases: final size, growth rate, midpoint."""
+    """Per state and wave, a logistic fit of cumulative cases: final size, growth rate, midpoint.
+
+    Final size and midpoint are NULL where the cases set no bound, as in a wave that still grows exponentially.
+    """
     d = daily_state_cases(panel).select(*STATE_KEY, "report_date", "cases")
     return d.groupBy(*STATE_KEY).applyInPandas(_logistic_of_state, LOGISTIC_SCHEMA)
 

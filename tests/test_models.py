@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from epipanel.operators.quantiles import group_quantiles
@@ -76,6 +77,16 @@ def test_waves_find_two_peaks(spark):
     assert abs((waves[0]["peak_date"] - start).days - 60) <= 3 and abs((waves[1]["peak_date"] - start).days - 220) <= 3
 
 
+def test_logistic_fit_of_young_and_of_finished_waves():
+    for days, midpoint in ((40, 60.0), (200, 30.0)):
+        t = np.arange(days, dtype="float64")
+        k, r, t0, _ = epidemics.fit_logistic(t, 5000.0 / (1.0 + np.exp(-0.15 * (t - midpoint))))
+        assert k == pytest.approx(5000, rel=0.01) and r == pytest.approx(0.15, rel=0.01) and t0 == pytest.approx(midpoint, abs=0.5)
+    t = np.arange(40, dtype="float64")
+    k, r, t0, _ = epidemics.fit_logistic(t, np.exp(0.1 * t))
+    assert (k, t0) == (None, None) and r == pytest.approx(0.1, rel=0.01)
+
+
 def test_logistic_fit_recovers_parameters():
     t = np.arange(120, dtype=float)
     y = 50000 / (1 + np.exp(-0.08 * (t - 60)))
