@@ -13,14 +13,15 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epipanel.llm.components import connected_components
 from epipanel.session import checkpoint_root
 
 RING = 1.5  # largest over smallest set size in a ring
-REGION = 4_000_000  # shingles in a block of texts; a task compares two blocks
+REGION = 3_000_000  # shingles in a block of texts; a task compares two blocks
+PLACES = 1 << 25  # bits that mark the documents to be compared, whatever their number
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -96,7 +97,30 @@ def linking_pairs(sets: list[np.ndarray], least_percent: int) -> list[tuple[int,
     return pairs
 
 
-def _region_links(spark: SparkSession, sets: DataFrame, least_percent: int) -> DataFrame:
+def _whole_sets(documents: DataFrame, candidates: DataFrame, words_per_shingle: int) -> DataFrame:
+    """``set_id`` and ``hashes`` of the documents whose ids the candidates have, and of a few others.
+
+    The ids are marked in a bitmap of fixed size, so texts are read where they lie instead of being shuffled to a join.
+    """
+    at = F.pmod(F.xxhash64("doc_id"), F.lit(PLACES))
+    found = candidates.groupBy(F.bitmap_bucket_number(at + 1).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(at + 1)).alias("bits")).collect()
+    held = {row.bucket: bytes(row.bits) for row in found}
+    size = len(next(iter(held.values()), b"\0" * (PLACES // 8)))
+    bitmap = np.frombuffer(b"".join(held.get(i + 1, bytes(size)) for i in range(PLACES // 8 // size)), np.uint8)
+    shared = documents.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("set_id long, hashes binary")
+    def whole_set(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
+        wanted = shared.value[places // 8] >> (places % 8) & 1
+        sets = [shingles(text, words_per_shingle) if asked else None for text, asked in zip(texts, wanted)]
+        return pd.DataFrame({"set_id": pd.array([None if x is None else set_number(x) for x in sets], "Int64"),
+                             "hashes": [None if x is None else x.tobytes() for x in sets]})
+
+    return documents.select(whole_set("text", at).alias("found")).select("found.*").where("set_id is not null")
+
+
+def _region_links(sets: DataFrame, least_percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all linked sets of each region.
 
     Sets of a large region stand in blocks by size. Two blocks meet in a task if the sizes of some of their sets allow a link.
@@ -138,35 +162,31 @@ def shingle_classes(documents: DataFrame, words_per_shingle: int = 5, least_perc
     other. Every row gives one row, also those that repeat or lack a doc_id; other columns are ignored. Sets are told apart by
     64-bit hashes.
     """
-    spark = documents.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(documents.sparkSession)
 
-    @F.pandas_udf("n_shingles long, set_id long, marks array<long>")
-    def mark(texts: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("n_shingles long, set_id long")
+    def measured(texts: pd.Series) -> pd.DataFrame:
         sets = [shingles(text, words_per_shingle) for text in texts]
-        return pd.DataFrame({
-            "n_shingles": list(map(len, sets)), "set_id": pd.array([set_number(x) if len(x) else None for x in sets], "Int64"),
-            "marks": [region_marks(x, least_percent) if len(x) else None for x in sets]})
+        return pd.DataFrame({"n_shingles": list(map(len, sets)),
+                             "set_id": pd.array([set_number(x) if len(x) else None for x in sets], "Int64")})
 
-    @F.pandas_udf("set_id long, hashes binary")
-    def whole_set(texts: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("set_id long, marks array<long>")
+    def dealt_out(texts: pd.Series) -> pd.DataFrame:
         sets = [shingles(text, words_per_shingle) for text in texts]
-        return pd.DataFrame({"set_id": list(map(set_number, sets)), "hashes": [x.tobytes() for x in sets]})
-
-    marked = documents.select("doc_id", mark("text").alias("found")).select("doc_id", "found.*").checkpoint()
-    held = marked.where("set_id is not null")
-    distinct = held.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
-    dealt = held.select("set_id", F.explode("marks").alias("mark")).repartition("mark")
-    shared = dealt.groupBy("mark").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b").select("mark", "a")
-    near = connected_components(dealt.join(shared, "mark").select("a", F.col("set_id").alias("b")))
+        return pd.DataFrame({"set_id": list(map(set_number, sets)),
+                             "marks": [region_marks(x, least_percent) if len(x) else [] for x in sets]})
+
+    marked = documents.select("doc_id", measured("text").alias("found")).select("doc_id", "found.*").checkpoint()
+    distinct = marked.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
+    dealt = documents.select(dealt_out("text").alias("found")).select("found.set_id", F.explode("found.marks").alias("mark"))
+    near = connected_components(dealt.select(
+        F.min("set_id").over(Window.partitionBy("mark")).alias("a"), F.col("set_id").alias("b")).where("a <> b"))
     candidates = distinct.join(near, distinct.set_id == near.node).select(
         F.col("first_id").alias("doc_id"), "set_id", "n_shingles", F.col("component").alias("region")).checkpoint()
-
-    asked = candidates.select(F.col("doc_id").alias("_id")).distinct()
-    texts = documents.select("doc_id", "text").join(asked, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    sets = texts.select(whole_set("text").alias("found")).select("found.*").dropDuplicates(["set_id"]).join(
-        candidates.drop("doc_id"), "set_id").checkpoint()
-    links = connected_components(_region_links(spark, sets, least_percent))
+    sets = _whole_sets(documents, candidates, words_per_shingle).join(
+        candidates.drop("doc_id"), "set_id").dropDuplicates(["set_id"]).checkpoint()
+    links = connected_components(_region_links(sets, least_percent))
 
     parts = distinct.join(links, distinct.set_id == links.node, "left").select(
         "set_id", "first_id", F.coalesce("component", "set_id").alias("component"))
