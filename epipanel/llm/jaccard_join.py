@@ -50,26 +50,28 @@ def _ring(size: int) -> int:
     return int(np.log(size) / np.log(RING))
 
 
-def region_marks(hashes: np.ndarray, least_percent: int) -> np.ndarray:
-    """One mark for each region that holds the set: linked sets share a mark.
+def region_marks(hashes: np.ndarray, least_percent: int) -> list[tuple[int, int]]:
+    """Marks of the regions that hold the set, each with how many marks the set must share to have a link.
 
-    A ring has as many classes as linked sets may have differences, and some to spare: enough
-    that one class is equal and not empty, unless the set itself leaves more classes empty than are spare.
+    A ring has more classes than linked sets may have differences, so linked sets are equal in some. Those that are spare
+    keep apart texts that have only a passage in common, which makes few classes equal. Empty classes count
+    only if the set has more of them than are spare.
     """
     marks = []
     for ring in range(_ring(len(hashes)), _ring(len(hashes) * 100 // least_percent) + 1):
         largest = int(RING ** (ring + 1)) + 1
         differences = (100 - least_percent) * 2 * largest // (100 + least_percent)
-        spare = 1 + differences // 24
+        spare = 2 + differences // 6
         classes = (hashes >> np.uint64(20)) % np.uint64(differences + 1 + spare)
         sums = np.zeros(differences + 1 + spare, np.uint64)
         np.add.at(sums, classes, hashes)
         sums += MIX * np.arange(1, len(sums) + 1, dtype=np.uint64) + np.uint64(ring)
+        sums = (sums ^ sums >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
         held = np.bincount(classes.astype(np.int64), minlength=len(sums)) > 0
-        marks.append(sums if (~held).sum() > spare else sums[held])
-    found = np.concatenate(marks)
-    found = (found ^ found >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return found.view(np.int64)
+        empty = int((~held).sum())
+        least = spare + 1 - (empty if empty <= spare else 0)
+        marks += [(mark, least) for mark in (sums[held] if empty <= spare else sums).view(np.int64).tolist()]
+    return marks
 
 
 def linking_pairs(sets: list[np.ndarray], least_percent: int) -> list[tuple[int, int]]:
@@ -170,7 +172,7 @@ def shingle_classes(documents: DataFrame, words_per_shingle: int = 5, least_perc
         return pd.DataFrame({"n_shingles": list(map(len, sets)),
                              "set_id": pd.array([set_number(x) if len(x) else None for x in sets], "Int64")})
 
-    @F.pandas_udf("set_id long, marks array<long>")
+    @F.pandas_udf("set_id long, marks array<struct<mark:long,least:int>>")
     def dealt_out(texts: pd.Series) -> pd.DataFrame:
         sets = [shingles(text, words_per_shingle) for text in texts]
         return pd.DataFrame({"set_id": list(map(set_number, sets)),
@@ -179,9 +181,13 @@ def shingle_classes(documents: DataFrame, words_per_shingle: int = 5, least_perc
     marked = documents.select("doc_id", measured("text").alias("found")).select("doc_id", "found.*").checkpoint()
     distinct = marked.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
-    dealt = documents.select(dealt_out("text").alias("found")).select("found.set_id", F.explode("found.marks").alias("mark"))
-    near = connected_components(dealt.select(
-        F.min("set_id").over(Window.partitionBy("mark")).alias("a"), F.col("set_id").alias("b")).where("a <> b"))
+    dealt = documents.select(dealt_out("text").alias("found")).select("found.set_id", F.inline("found.marks"))
+    same = Window.partitionBy("mark")
+    shared = dealt.withColumns({"first": F.min("set_id").over(same), "last": F.max("set_id").over(same)}).where(
+        "first <> last").select("set_id", "mark", "least").distinct().checkpoint()
+    possible = shared.groupBy("set_id", "least").count().where("count >= least").select("set_id").distinct()
+    near = connected_components(shared.join(possible, "set_id", "left_semi").select(
+        F.min("set_id").over(same).alias("a"), F.col("set_id").alias("b")).where("a <> b"))
     candidates = distinct.join(near, distinct.set_id == near.node).select(
         F.col("first_id").alias("doc_id"), "set_id", "n_shingles", F.col("component").alias("region")).checkpoint()
     sets = _whole_sets(documents, candidates, words_per_shingle).join(

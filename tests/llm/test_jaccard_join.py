@@ -1,8 +1,10 @@
 """Classes of texts with shared shingles against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from epipanel.llm import jaccard_join
@@ -57,7 +59,7 @@ def test_classes_match_a_comparison_of_all_pairs(spark, monkeypatch, percent, re
     assert sorted(map(tuple, got), key=str) == _classes(rows, 4, percent)
 
 
-def test_linked_sets_share_a_mark():
+def test_linked_sets_share_enough_marks():
     chosen = random.Random(9)
     for size in [*range(1, 40), 100, 999, 5000]:
         for _ in range(20):
@@ -66,8 +68,10 @@ def test_linked_sets_share_a_mark():
             while 100 * len(a & b) >= 85 * len(a | b):  # differ as far as a link allows
                 last = set(b)
                 b = b - {chosen.choice(sorted(b))} if chosen.random() < 0.5 else b | {chosen.getrandbits(64)}
-            marks = [set(jaccard_join.region_marks(jaccard_join.np.array(sorted(x), "u8"), 85).tolist()) for x in (a, last)]
-            assert marks[0] & marks[1]
+            one, other = (dict(jaccard_join.region_marks(np.array(sorted(x), "u8"), 85)) for x in (a, last))
+            for marks in (one, other):
+                shared = Counter(marks[mark] for mark in one.keys() & other.keys())
+                assert any(many >= least for least, many in shared.items())
 
 
 def test_tables_without_words_give_no_links(spark):
