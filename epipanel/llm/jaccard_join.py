@@ -10,6 +10,8 @@ Texts that coincide nowhere are never compared. What hangs together otherwise is
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -50,14 +52,14 @@ def _ring(size: int) -> int:
     return int(np.log(size) / np.log(RING))
 
 
-def region_marks(hashes: np.ndarray, least_percent: int) -> list[tuple[int, int]]:
-    """Marks of the regions that hold the set, each with how many marks the set must share to have a link.
+def region_marks(hashes: np.ndarray, least_percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Marks of the regions that hold the set, and for each how many marks the set must share to have a link.
 
     A ring has more classes than linked sets may have differences, so linked sets are equal in some. Those that are spare
     keep apart texts that have only a passage in common, which makes few classes equal. Empty classes count
     only if the set has more of them than are spare.
     """
-    marks = []
+    marks, shares = [], []
     for ring in range(_ring(len(hashes)), _ring(len(hashes) * 100 // least_percent) + 1):
         largest = int(RING ** (ring + 1)) + 1
         differences = (100 - least_percent) * 2 * largest // (100 + least_percent)
@@ -69,9 +71,9 @@ def region_marks(hashes: np.ndarray, least_percent: int) -> list[tuple[int, int]
         sums = (sums ^ sums >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
         held = np.bincount(classes.astype(np.int64), minlength=len(sums)) > 0
         empty = int((~held).sum())
-        least = spare + 1 - (empty if empty <= spare else 0)
-        marks += [(mark, least) for mark in (sums[held] if empty <= spare else sums).view(np.int64).tolist()]
-    return marks
+        marks.append(sums[held] if empty <= spare else sums)
+        shares.append(np.full(len(marks[-1]), spare + 1 - (empty if empty <= spare else 0), np.int32))
+    return np.concatenate(marks).view(np.int64), np.concatenate(shares)
 
 
 def linking_pairs(sets: list[np.ndarray], least_percent: int) -> list[tuple[int, int]]:
@@ -168,20 +170,26 @@ def shingle_classes(documents: DataFrame, words_per_shingle: int = 5, least_perc
 
     @F.pandas_udf("n_shingles long, set_id long")
     def measured(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingles(text, words_per_shingle) for text in texts]
-        return pd.DataFrame({"n_shingles": list(map(len, sets)),
-                             "set_id": pd.array([set_number(x) if len(x) else None for x in sets], "Int64")})
-
-    @F.pandas_udf("set_id long, marks array<struct<mark:long,least:int>>")
-    def dealt_out(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingles(text, words_per_shingle) for text in texts]
-        return pd.DataFrame({"set_id": list(map(set_number, sets)),
-                             "marks": [region_marks(x, least_percent) if len(x) else [] for x in sets]})
+        sizes, numbers = [], []
+        for text in texts:
+            hashes = shingles(text, words_per_shingle)
+            sizes.append(len(hashes))
+            numbers.append(set_number(hashes) if len(hashes) else None)
+        return pd.DataFrame({"n_shingles": sizes, "set_id": pd.array(numbers, "Int64")})
+
+    def deal_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for at in range(0, len(rows), 500):
+                sets = [x for text in rows["text"].iloc[at:at + 500] if len(x := shingles(text, words_per_shingle))]
+                if sets:
+                    marks, shares = zip(*(region_marks(x, least_percent) for x in sets))
+                    yield pd.DataFrame({"set_id": np.repeat(list(map(set_number, sets)), list(map(len, marks))),
+                                        "mark": np.concatenate(marks), "least": np.concatenate(shares)})
 
     marked = documents.select("doc_id", measured("text").alias("found")).select("doc_id", "found.*").checkpoint()
     distinct = marked.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
-    dealt = documents.select(dealt_out("text").alias("found")).select("found.set_id", F.inline("found.marks"))
+    dealt = documents.select("text").mapInPandas(deal_out, "set_id long, mark long, least int")
     same = Window.partitionBy("mark")
     shared = dealt.withColumns({"first": F.min("set_id").over(same), "last": F.max("set_id").over(same)}).where(
         "first <> last").select("set_id", "mark", "least").distinct().checkpoint()

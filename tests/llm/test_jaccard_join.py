@@ -68,7 +68,7 @@ def test_linked_sets_share_enough_marks():
             while 100 * len(a & b) >= 85 * len(a | b):  # differ as far as a link allows
                 last = set(b)
                 b = b - {chosen.choice(sorted(b))} if chosen.random() < 0.5 else b | {chosen.getrandbits(64)}
-            one, other = (dict(jaccard_join.region_marks(np.array(sorted(x), "u8"), 85)) for x in (a, last))
+            one, other = (dict(zip(*jaccard_join.region_marks(np.array(sorted(x), "u8"), 85))) for x in (a, last))
             for marks in (one, other):
                 shared = Counter(marks[mark] for mark in one.keys() & other.keys())
                 assert any(many >= least for least, many in shared.items())
