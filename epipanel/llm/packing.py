@@ -17,12 +17,46 @@ from epipanel.session import checkpoint_root
 
 PIECES = "array<struct<piece:int,start:long,length:int,ids_crc32:long>>"
 PLAN = "length int, first_rank long, end_rank long, first_sequence long, offset int"
-WORDS_KEPT = 300_000  # encoded words a task remembers; beyond it starts afresh
+WORDS_KEPT = 300_000  # encoded words in a generation
+
+
+class _Words:
+    """Encoded words in two generations: when the recent one is full, words that recur move on and the others are dropped."""
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.codes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.recent: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
+
+    def _letters(self, word: str) -> bytes:
+        """A word of ASCII letters is one unit to the vocabulary, so its merges apply directly."""
+        return b"".join([self.codes[token.id] for token in self.tokenizer.model.tokenize(word.lower())])
+
+    def with_words(self, words: set[str]) -> dict[str, bytes]:
+        """The recent generation, with the given words in it."""
+        if len(self.recent) > WORDS_KEPT:
+            self.recent, self.older = {"": b""}, self.recent
+        recent, older, others = self.recent, self.older, []
+        for word in words:
+            if word in recent:
+                continue
+            if word in older:
+                recent[word] = older[word]
+            elif word.isascii() and word.isalpha():
+                recent[word] = self._letters(word)
+            else:
+                others.append(word)
+        for i in range(0, len(others), 20_000):
+            some = others[i:i + 20_000]
+            for word, code in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False)):
+                recent[word] = b"".join([self.codes[t] for t in code.ids])
+        return recent
 
 
 @lru_cache(maxsize=2)
-def _vocabulary(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    return Tokenizer.from_file(path), {"": b""}
+def _vocabulary(path: str) -> _Words:
+    return _Words(path)
 
 
 def encoded(texts: list[str], path: str) -> list[bytes]:
@@ -31,16 +65,8 @@ def encoded(texts: list[str], path: str) -> list[bytes]:
     The vocabulary drops white space and never joins across it, so each distinct
     blank-separated word is encoded once and looked up after that.
     """
-    tokenizer, known = _vocabulary(path)
-    if len(known) > WORDS_KEPT:
-        known.clear()
-        known[""] = b""
     split = [text.replace("\n", " ").split(" ") for text in texts]
-    new = list({word for words in split for word in words if word not in known})
-    for i in range(0, len(new), 20_000):
-        some = new[i:i + 20_000]
-        for word, code in zip(some, tokenizer.encode_batch(some, add_special_tokens=False)):
-            known[word] = b"".join(t.to_bytes(4, "little") for t in code.ids)
+    known = _vocabulary(path).with_words(set().union(*split))
     return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
