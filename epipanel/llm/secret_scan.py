@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -21,10 +22,12 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE = re.compile(
     r"""(?:auth|bearer|credential|private|passphrase|passwd|password|secret|token|key|pwd)\w{0,12}(?=\W)\s*"""
     r"""(?:[^\w\s]\s*){0,4}(?=([A-Za-z0-9+/_=.~-]{12,}))""", re.I | re.A)
-# lines of a private key after its header; line breaks may be escaped, and the last line may be short
-PEM = re.compile(
-    r"""-----BEGIN\x20[A-Z0-9\x20]*PRIVATE\x20KEY(?:\x20BLOCK)?-----(?:\s|\\[nr])*(?:[A-Za-z-]+:\x20[^\n\\]*(?:\s|\\[nr])+)*"""
-    r"""([A-Za-z0-9+/=]{12,}(?:(?:\s|\\[nr])+[A-Za-z0-9+/=]{12,})*(?:(?:\s|\\[nr])+[A-Za-z0-9+/=]+(?=(?:\s|\\[nr])*-----END))?)""")
+# parts of a private key's block, which is read line by line; line breaks may be escaped
+KEY_HEADER = re.compile(r"-----BEGIN\x20[A-Z0-9\x20]{0,40}PRIVATE\x20KEY(?:\x20BLOCK)?-----")
+BREAKS = re.compile(r"(?:\s|\\[nr])*")
+FIELD = re.compile(r"[A-Za-z-]+:\x20[^\n\\]*")
+KEY_LINE = re.compile(r"[A-Za-z0-9+/=]+")
+LEAST_KEY = 12  # characters of a key's line; only the last may be shorter
 IDENTIFIERS = (
     b"password passwd secret token api_key apikey access_key private_key client_secret authorization bearer "
     b"credential username user_name account config settings default example localhost database connection "
@@ -75,6 +78,25 @@ def novelty(text: str, start: int, end: int) -> float:
     return max((len(compressed(around + x)) - known) / max(1, len(x)) for x in pieces or [b""])
 
 
+def key_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the encoded lines of every private key, after its header and fields such as ``Proc-Type``."""
+    for header in KEY_HEADER.finditer(text):
+        start, end = None, header.end()
+        while True:
+            at = BREAKS.match(text, end).end()
+            if start is None and (field := FIELD.match(text, at)):
+                end = field.end()
+                continue
+            line = KEY_LINE.match(text, at)
+            whole = line and line.end() - at >= LEAST_KEY
+            last = line and start is not None and text.startswith("-----END", BREAKS.match(text, line.end()).end())
+            if not whole and not last:
+                break
+            start, end = at if start is None else start, line.end()
+        if start is not None:
+            yield start, end
+
+
 def secret_spans(text: str | None) -> list[tuple[int, int, int]]:
     """(start, end, kind) of every finding, by start, then kind in the order of ``KINDS``."""
     text = text or ""
@@ -82,10 +104,10 @@ def secret_spans(text: str | None) -> list[tuple[int, int, int]]:
     spans += [(m.start(), m.end(), 1) for m in ACCESS.finditer(text)]
     spans += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
     reached = 0
-    for m in sorted((*PEM.finditer(text), *SENSITIVE.finditer(text)), key=lambda m: m.start(1)):
-        if m.start(1) >= reached and novelty(text, *m.span(1)) >= NOVEL_BYTES:
-            spans.append((*m.span(1), 3))
-            reached = m.end(1)
+    for start, end in sorted((*key_spans(text), *(m.span(1) for m in SENSITIVE.finditer(text))), key=lambda s: s[0]):
+        if start >= reached and novelty(text, start, end) >= NOVEL_BYTES:
+            spans.append((start, end, 3))
+            reached = end
     return sorted(spans, key=lambda s: (s[0], s[2]))
 
 
