@@ -72,3 +72,10 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("timestamp", T.TimestampNTZType()),
     T.StructField("timestampType", T.IntegerType()),
 ])
+
+# A published message as the topic log keeps it.
+MESSAGE_SCHEMA = T.StructType([
+    T.StructField("value", T.BinaryType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("timestamp", T.TimestampNTZType()),
+])

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -51,9 +52,10 @@ def test_topic_log_appends(spark):
     card = spark.createDataFrame([("1,000.0", None)], "deaths_total string, deaths_new string")
     log.publish(card)
     log.publish(card)
-    msgs = log.read(spark).orderBy("offset").collect()
-    assert [m["offset"] for m in msgs] == [0, 1]
-    assert json.loads(bytes(msgs[0]["value"]).decode()) == {"deaths_total": "1,000.0"}
+    TopicLog(table="card_topic_test", topic="others").publish(card.union(card))
+    msgs = log.read(spark).collect()
+    assert log.read(spark).columns == ["value", "topic", "timestamp"]
+    assert [json.loads(bytes(m["value"]).decode()) for m in msgs] == [{"deaths_total": "1,000.0"}] * 2
 
 
 def test_index_documents_leave_out_nulls(spark):
@@ -90,3 +92,50 @@ def test_merge_rewrites_only_touched_months(spark):
     got = sorted(((r["report_date"] or dt.date.min), r["cases_total"]) for r in view.collect())
     assert got == [(dt.date.min, 9), (dt.date(2021, 1, 1), 1), (dt.date(2021, 2, 1), 99), (dt.date(2021, 3, 1), 3)]
     assert set(r[0] for r in spark.sql("SHOW PARTITIONS month_store").collect()) == set(before)
+
+
+def test_each_report_index_holds_the_newest_documents_only(spark, tmp_path):
+    def panel(day, cases):  # made-up national and state rows
+        rows = [("Brasil", None, None, "76", None, None, None, day, "27", 1000, cases, 20, 30, 4, 50, 60, None),
+                ("Norte", "AM", None, "13", None, None, None, day, "27", 500, cases, 10, 5, 1, None, None, None)]
+        spark.createDataFrame(rows, PANEL_SCHEMA).write.mode("overwrite").parquet(f"{tmp_path}/case_panel.parquet")
+
+    for day, cases in ((dt.date(2021, 7, 5), 400), (D, 2500)):
+        panel(day, cases)
+        got = storage.report_index_export_job(spark, str(tmp_path), index_root=f"{tmp_path}/indexes")
+    want = {
+        "casosrecacom": [{"recovered": "50.0", "monitored": "60.0"}],
+        "casosconfirmados": [{"cases_total": "2,500.0", "cases_new": "20.0", "incidence": "250,000.0"}],
+        "obitosconfirmados": [{"deaths_total": "30.0", "deaths_new": "4.0", "lethality": "1.2", "mortality": "3,000.0"}],
+        "sintesefinal": [
+            {"region": "Brasil", "cases": "2,500.0", "deaths": "30.0", "incidence": "250,000.0", "mortality": "3,000.0", "updated_on": "2021-07-06"},
+            {"region": "Norte", "cases": "2,500.0", "deaths": "5.0", "incidence": "500,000.0", "mortality": "1,000.0", "updated_on": "2021-07-06"}]}
+    docs = {}
+    for row in got.collect():
+        docs.setdefault(row["index"], []).append(json.loads(row["doc"]))
+    for index, expected in want.items():
+        lines = [r[0] for r in spark.read.text(f"{tmp_path}/indexes/{index}").collect()]
+        stored = [json.loads(x) for x in lines if not x.startswith('{"index"')]
+        assert sorted(docs[index], key=str) == sorted(stored, key=str) == expected
+        assert lines.count(json.dumps({"index": {"_index": index}}, separators=(",", ":"))) == len(expected)
+
+
+def test_only_the_newest_versions_of_the_panel_stay(spark, sf0001):
+    from epipanel.sources.tables import read_landing_lines, read_panel
+    panel, lines = read_panel(spark, sf0001), read_landing_lines(spark, sf0001)
+    versions, made = storage.merge_history(panel, lines, keep=2, name="history_test")
+    rows = made.orderBy("version").collect()
+    files = [r.file_name for r in lines.groupBy("file_name").agg(F.max("landed_at").alias("t")).orderBy("t", "file_name").collect()]
+    assert [r.file_name for r in rows] == [None, *files] and [r.kept for r in rows] == [False] * (len(rows) - 2) + [True] * 2
+    newest, wanted = versions.read().select(*PANEL_COLUMNS), storage.panel_upsert_job(spark, sf0001, table="history_wanted")
+    assert newest.exceptAll(wanted).count() == 0 and wanted.exceptAll(newest).count() == 0
+    assert [versions.read(r.version).count() for r in rows[-2:]] == [r.rows for r in rows[-2:]]
+    tables = {t.name for t in spark.catalog.listTables() if t.name.startswith(versions.name)}
+    assert {versions.view(r.version) for r in rows} & tables == {versions.view(r.version) for r in rows[-2:]}
+    held = {(table, month) for months in versions.versions[-2:] for month, table in months.items()}
+    stored = {(table, r[0].split("=")[1]) for table in tables if "_months_" in table
+              for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    assert stored == held
+    folders = {(table, name.split("=")[1]) for table in tables if "_months_" in table
+               for name in os.listdir(f"{spark.conf.get('spark.sql.warehouse.dir').removeprefix('file:')}/{table}") if "=" in name}
+    assert folders == held
