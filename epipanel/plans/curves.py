@@ -57,7 +57,7 @@ def _phases_of_place(rows: pd.DataFrame) -> pd.DataFrame:
     visits = pd.Series(rows["visits"].to_numpy(float), pd.to_datetime(rows["week_start"])).sort_index()
     weeks = pd.date_range(visits.index[0], visits.index[-1], freq="7D")
     if len(weeks) < LEAST_WEEKS:
-        return pd.DataFrame({"municipality_code": [], "phase": [], "start_week": [], "end_week": [], "weekly_growth": []})
+        return pd.DataFrame(columns=["municipality_code", "phase", "start_week", "end_week", "weekly_growth"], dtype=object)
     y = np.log1p(visits.reindex(weeks).ffill().fillna(0.0).clip(lower=0.0).to_numpy())
     found = phases(y)
     return pd.DataFrame({

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from epipanel.functions.messages import decode_deaths_card
 from epipanel.functions.shipping import ship_with_tasks
 from epipanel.operators.levels import is_national
+from epipanel.plans.topic import CARD_HISTORY_SQL
 from epipanel.sinks.versioned import read_current, replace_versioned
 
 ALARMS = "array<struct<silent_from:date,silent_weeks:int,resumed_on:date>>"
@@ -101,4 +102,28 @@ def card_check_stream(messages: DataFrame, panel: DataFrame, table: str, checkpo
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
+# The final results in DuckDB SQL, over the whole tables.
+SILENT_PLACES_SQL = """
+WITH weeks AS (
+  SELECT week_start, row_number() OVER (ORDER BY week_start) AS n FROM (SELECT DISTINCT week_start FROM weekly_visits)),
+told AS (SELECT DISTINCT municipality_code, week_start, n FROM weekly_visits JOIN weeks USING (week_start)),
+gaps AS (
+  SELECT municipality_code, n + 1 AS silent, lead(week_start) OVER w AS resumed_on,
+         coalesce(lead(n) OVER w, (SELECT max(n) + 1 FROM weeks)) - n - 1 AS many
+  FROM told WINDOW w AS (PARTITION BY municipality_code ORDER BY n))
+SELECT municipality_code, week_start AS silent_from, CAST(many AS INTEGER) AS silent_weeks, resumed_on
+FROM gaps JOIN weeks ON n = silent WHERE many > 0
+"""
+
+CARD_CHECK_SQL = f"""
+WITH cards AS (
+  SELECT h."partition", h."offset", CAST(m.timestamp AS DATE) - 1 AS report_date, h.deaths_total AS card_deaths
+  FROM ({CARD_HISTORY_SQL}) h JOIN topic_messages m ON h."partition" = m."partition" AND h."offset" = m."offset" WHERE h.valid),
+days AS (
+  SELECT report_date, deaths_total AS panel_deaths FROM case_panel WHERE region = 'Brasil' AND report_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY report_date ORDER BY cases_total DESC NULLS LAST, deaths_total DESC NULLS LAST) = 1)
+SELECT "partition", "offset", report_date, card_deaths, panel_deaths, card_deaths - panel_deaths AS difference
+FROM cards LEFT JOIN days USING (report_date)
+"""
+
 ship_with_tasks(__name__)

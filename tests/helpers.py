@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("case_panel", "landing_lines", "topic_messages", "count_versions")
+TABLES = ("case_panel", "landing_lines", "topic_messages", "count_versions", "weekly_visits")
 
 
 def data_dir(scale: str) -> str:
