@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,12 +12,15 @@ from pyspark.sql import functions as F
 
 DIMENSIONS = 4096  # buckets for hashed byte trigrams
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII white space becomes a blank; other ASCII signs and digits are removed
 BLANK = bytes(32 if chr(i).isspace() and i < 128 else i for i in range(256))
 SIGNS = bytes(i for i in range(128) if not chr(i).isalpha() and not chr(i).isspace())
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def ngram_counts(text: str | None) -> np.ndarray:
     """Counts of the text's hashed byte trigrams, letters and word ends only."""
     cleaned = b" " + (text or "").lower().encode("utf-8", "surrogatepass").translate(BLANK, SIGNS) + b" "
@@ -40,7 +42,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine to its nearest centroid, and whether the text is too far from all."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not has_letter(text):
             return UNKNOWN, 0.0, True
         near = self.centroids @ _unit(np.log1p(ngram_counts(text)) * self.idf)
         best = int(near.argmax())
@@ -73,7 +75,7 @@ def fit(documents: DataFrame, per_language: int = 300, centroids: int = 4, slack
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            rows = rows[[bool(LETTER.search(t)) for t in rows["text"]]]
+            rows = rows[[has_letter(t) for t in rows["text"]]]
             yield pd.DataFrame({"lang": rows["lang"], "doc_id": rows["doc_id"],
                                 "counts": [ngram_counts(t).astype("<f4").tobytes() for t in rows["text"]]})
 
