@@ -11,10 +11,10 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
 # A calendar date, optionally followed by a time of day that is dropped.
-DATE_WITH_OPTIONAL_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
-DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_WITH_OPTIONAL_TIME = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?\z"
+DATE_ONLY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def empty_as_null(field: Column) -> Column:
@@ -28,7 +28,7 @@ def parse_long(field: Column) -> Column:
     '12.0', '1.234', '5,5', 'NA' and out-of-range values give NULL.
     """
     # try_cast alone would accept a leading '+' and surrounding white space
-    return F.when(field.rlike(r"\A-?[0-9]+\z"), field.try_cast("bigint"))
+    return F.when(field.rlike(INTEGER_PATTERN), field.try_cast("bigint"))
 
 
 def parse_date(field: Column) -> Column:

@@ -210,8 +210,9 @@ def _logistic_of_state(pdf: pd.DataFrame) -> pd.DataFrame:
                          pd.Timestamp(dates[e]).date(), len(seg), None, None, None, None))
             continue
         size, rate, t0, rmse = fit
-        # A midpoint far outside the wave means the curve did not bend; leave it unknown.
+        # A midpoint far outside the wave means the curve did not bend; it and the final size stay unknown.
         midpoint = start.date() + datetime.timedelta(days=round(t0)) if t0 is not None and abs(t0) < 3650 else None
+        size = None if midpoint is None else size
         rows.append((pdf["region"].iloc[0], pdf["state"].iloc[0], k, start.date(), pd.Timestamp(dates[e]).date(),
                      len(seg), size, rate, midpoint, rmse))
     return pd.DataFrame(rows, columns=["region", "state", "wave", "start_date", "end_date", "points",

@@ -7,12 +7,12 @@ import sys
 
 from pyspark.sql import functions as F
 
-from epipanel.functions.messages import json_object
+from epipanel.functions.messages import display_to_double, json_object
 from epipanel.functions.parsing import parse_long, strip_carriage_return
 from epipanel.plans.pipeline import delivery_counts
 from epipanel.plans.quality import panel_dedup
-from epipanel.schema import PANEL_COLUMNS
-from epipanel.sources.extract import raw_file_audit
+from epipanel.schema import LANDING_SCHEMA, PANEL_COLUMNS, SOURCE_HEADER
+from epipanel.sources.extract import quarantine_lines, raw_file_audit
 
 RUN = """
 import sys
@@ -67,3 +67,14 @@ def test_a_file_with_an_empty_first_line_keeps_its_data_lines(spark, tmp_path):
     (tmp_path / "b.csv").write_text("h;n\nx;1\n")
     got = raw_file_audit(spark, str(tmp_path)).orderBy("file_path").collect()
     assert [(r.lines, r.data_rows) for r in got] == [(3, 2), (2, 1)]
+
+
+def test_values_that_only_look_right_are_refused(spark):
+    made = datetime.datetime(2021, 7, 7)
+    fields = "Norte;AM;A;13;130001;;;2021-02-01;1;{};99;1;0;0;;;0"
+    lines = spark.createDataFrame([("f.csv", 1, ";".join(SOURCE_HEADER), made), ("f.csv", 2, fields.format("12"), made),
+                                   ("f.csv", 3, fields.format("12\r"), made)], LANDING_SCHEMA)
+    assert [r.line_no for r in quarantine_lines(lines).collect()] == [3]
+    rows = spark.createDataFrame([("{'a':'1'}", "1.234,5"), ('{"a": NaN}', "1,234.5"), ('{"a": 1}', "12\n")], "message string, n string")
+    got = rows.select(json_object(F.col("message")).alias("m"), display_to_double(F.col("n")).alias("n")).collect()
+    assert [(r.m, r.n) for r in got] == [(None, 1.2345), (None, 1234.5), ({"a": "1"}, None)]
