@@ -26,6 +26,25 @@ def test_version_history_matches_duckdb(spark, scale):
     assert_same_rows(revisions.count_version_history_job(spark, base), base, revisions.COUNT_VERSION_HISTORY_SQL)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_hotspot_replay_matches_duckdb(spark, scale):
+    base = data_dir(scale)
+    assert_same_rows(revisions.hotspot_replay_job(spark, base), base, revisions.HOTSPOT_REPLAY_SQL)
+
+
+def test_nowcast_recovers_a_known_pattern_of_late_reports(spark):
+    known_after = [40, 60, 80, 90, 100]  # made up: percent of a day's cases known when it is so many days old
+    rows = [(DAY + dt.timedelta(days=day + age), "AM", code, DAY + dt.timedelta(days=day), percent * size * (1 + day % 3) // 10, 0)
+            for code, size in (("130009", 10), ("130010", 40)) for day in range(20) for age, percent in enumerate(known_after)
+            if day + age < 20]
+    schema = "issue_date date, state string, municipality_code string, report_date date, cases_new long, deaths_new long"
+    got = revisions.nowcast_backfill(spark.createDataFrame(rows, schema), settled=6).collect()
+    assert sorted(r.days_old for r in got) == [0, 1, 2, 3, 4, 5]
+    for r in got:
+        assert r.nowcast_cases == pytest.approx(500 * (1 + (r.report_date - DAY).days % 3))
+    assert revisions.nowcast_backfill(spark.createDataFrame([], schema)).collect() == []
+
+
 def test_rising_fit_is_the_closest_allowed_series():
     rng = np.random.default_rng(5)
     for _ in range(40):
