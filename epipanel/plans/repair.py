@@ -29,14 +29,15 @@ def certain_date(field: Column) -> Column:
             .when(field.rlike(rf"\A[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}{TIME}\z"), F.try_to_date(day, "dd/MM/yyyy")))
 
 
-def repair_lines(quarantined: DataFrame, sep: str = ";") -> DataFrame:
+def repair_lines(quarantined: DataFrame, sep: str = ";", keep: tuple[str, ...] = ()) -> DataFrame:
     """Judge every quarantined line: ``status`` is 'repaired' or 'rejected'.
 
     Repaired lines carry all panel columns. Rejected ones, whose fields don't match the header or
-    can be read in more than one way, have NULL there. The line's text is kept in both cases.
+    can be read in more than one way, have NULL there. The line's text is kept in both cases,
+    and so are the columns named in ``keep``.
     """
     fields = split_fields(strip_carriage_return(F.col("line")), sep)
-    split = quarantined.select("file_name", "line_no", "reason", "line", *[
+    split = quarantined.select("file_name", "line_no", "reason", "line", *keep, *[
         F.coalesce(F.get(fields, i), F.lit("")).alias(name) for i, name in enumerate(PANEL_COLUMNS)])
     integers = [PANEL_COLUMNS[i - 1] for i in INTEGER_FIELD_POSITIONS]
     date = PANEL_COLUMNS[DATE_FIELD_POSITION - 1]
@@ -51,7 +52,7 @@ def repair_lines(quarantined: DataFrame, sep: str = ";") -> DataFrame:
 
     return split.withColumn("_sound", sound).select(
         "file_name", "line_no", F.when(F.col("_sound"), "repaired").otherwise("rejected").alias("status"), "reason",
-        "line", *[F.when(F.col("_sound"), value(name)).alias(name) for name in PANEL_COLUMNS])
+        "line", *keep, *[F.when(F.col("_sound"), value(name)).alias(name) for name in PANEL_COLUMNS])
 
 
 def landing_repair_job(spark: SparkSession, base: str, table: str = "landing_repaired") -> DataFrame:

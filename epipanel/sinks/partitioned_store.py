@@ -1,11 +1,9 @@
-"""Partitioned catalog tables whose partitions are replaced independently.
-
-A merge that touches a few partitions writes only those partitions, into a
-new version folder, and then points each partition of the catalog table at
-its new folder. Each switch is one metadata operation, so a partition is
-read either whole-old or whole-new; untouched partitions are neither read
-nor rewritten, so the cost of a merge follows the data it changes, not the
-size of the table. Earlier version folders are kept.
+"""Partitioned catalog tables, and views of them whose partitions are replaced together.
+
+A merge that touches a few partitions writes only those, into a new table that points to the present folders of
+all others. Then the view switches to that table in one catalog operation, so readers see a merge whole or not at
+all. Untouched partitions are neither read nor rewritten: the cost follows the data that changes, not the
+size of the table. Earlier tables and their folders are kept.
 """
 
 from __future__ import annotations
@@ -16,6 +14,9 @@ from epipanel.session import unique_suffix
 from epipanel.sinks.versioned import table_root
 
 
+SHOWN = "epipanel.shown_table"
+
+
 def _q(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -24,20 +25,6 @@ def _literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _written_partitions(spark: SparkSession, folder: str, column: str) -> list[tuple[str, str]]:
-    """(value, path) of every partition folder a write produced, from a file-system listing."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(column + "="):
-            out.append((unescape(name[len(column) + 1:]), status.getPath().toString()))
-    return out
-
-
 def create_partitioned(df: DataFrame, name: str, column: str) -> str:
     """(Re)create table ``name`` from ``df``, partitioned by ``column``; returns the version folder."""
     spark = df.sparkSession
@@ -52,24 +39,47 @@ def create_partitioned(df: DataFrame, name: str, column: str) -> str:
     return folder
 
 
+def _show(spark: SparkSession, name: str, table: str) -> None:
+    """Make ``name`` a view of ``table``: one catalog operation, after which readers see the new content."""
+    spark.sql(f"CREATE OR REPLACE VIEW {_q(name)} TBLPROPERTIES ('{SHOWN}' = '{table}') AS SELECT * FROM {_q(table)}")
+
+
+def shown_table(spark: SparkSession, name: str) -> str:
+    """The partitioned table that ``name`` shows now."""
+    return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {_q(name)}").collect()}[SHOWN]
+
+
+def partition_folders(spark: SparkSession, table: str, column: str) -> dict[str, str]:
+    """The folder of each partition of ``table``, by value."""
+    values = [row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {_q(table)}").collect()]
+    return {value: spark.sql(f"DESCRIBE EXTENDED {_q(table)} PARTITION (`{column}` = {_literal(value)})")
+            .where("col_name = 'Location'").first().data_type for value in values}
+
+
+def create_switched(df: DataFrame, name: str, column: str) -> None:
+    """Store ``df`` partitioned by ``column`` and show it as ``name``.
+
+    The column's values must not be NULL and must be plain text, such as months.
+    """
+    table = f"{name}_{unique_suffix()}"
+    create_partitioned(df, table, column)
+    _show(df.sparkSession, name, table)
+
+
 def replace_partitions(df: DataFrame, name: str, column: str) -> list[str]:
-    """Replace the partitions of ``name`` present in ``df`` with its rows; returns their values.
+    """Replace the partitions of ``name`` present in ``df`` with its rows, all at once; returns their values.
 
-    ``df`` must hold the complete new content of every partition it touches.
+    ``df`` must hold the complete new content of every partition it touches. Its rows go to a new table, which takes the
+    other partitions from where they are. A run that fails before the last step leaves ``name`` as it was.
     """
     spark = df.sparkSession
-    folder = f"{table_root(spark, name)}/v_{unique_suffix()}"
-    data = df.select(*[c for c in df.columns if c != column], column)
-    data.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(folder)
-    existing = {row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {_q(name)}").collect()}
-    values = []
-    for value, location in _written_partitions(spark, folder, column):
-        spec = f"PARTITION (`{column}` = {_literal(value)})"
-        escaped = location.rsplit("/", 1)[1].split("=", 1)[1]
-        if escaped in existing or value in existing:
-            spark.sql(f"ALTER TABLE {_q(name)} {spec} SET LOCATION '{location}'")
-        else:
-            spark.sql(f"ALTER TABLE {_q(name)} ADD {spec} LOCATION '{location}'")
-        values.append(value)
-    spark.catalog.refreshTable(name)
-    return values
+    before = partition_folders(spark, shown_table(spark, name), column)
+    table = f"{name}_{unique_suffix()}"
+    create_partitioned(df, table, column)
+    written = [row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {_q(table)}").collect()]
+    others = " ".join(f"PARTITION (`{column}` = {_literal(value)}) LOCATION {_literal(folder)}"
+                      for value, folder in before.items() if value not in written)
+    if others:
+        spark.sql(f"ALTER TABLE {_q(table)} ADD {others}")
+    _show(spark, name, table)
+    return sorted(written)

@@ -4,11 +4,14 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from epipanel.plans import storage
 from epipanel.schema import PANEL_COLUMNS, PANEL_SCHEMA
+from epipanel.sinks import partitioned_store
 from epipanel.sinks.index import index_documents
+from epipanel.sinks.partitioned_store import partition_folders, shown_table
 from epipanel.sinks.topic import TopicLog
 from epipanel.sinks.versioned import read_current, replace_versioned
 
@@ -79,7 +82,7 @@ def test_merge_rewrites_only_touched_months(spark):
          for m in (1, 2, 3)] + [("Norte", "AM", "A", "13", "130001", None, None, None, "1", 10, 9, 1, 0, 0, None, None, "0")],
         PANEL_SCHEMA)
     storage.seed_panel_store(stored, "month_store")
-    before = {r[0]: r for r in spark.sql("SHOW PARTITIONS month_store").collect()}
+    before = partition_folders(spark, shown_table(spark, "month_store"), "report_month")
     # A made-up extract touching February only.
     t = dt.datetime(2021, 7, 7)
     lines = spark.createDataFrame([
@@ -91,7 +94,27 @@ def test_merge_rewrites_only_touched_months(spark):
     view = storage.panel_store_view(spark, "month_store")
     got = sorted(((r["report_date"] or dt.date.min), r["cases_total"]) for r in view.collect())
     assert got == [(dt.date.min, 9), (dt.date(2021, 1, 1), 1), (dt.date(2021, 2, 1), 99), (dt.date(2021, 3, 1), 3)]
-    assert set(r[0] for r in spark.sql("SHOW PARTITIONS month_store").collect()) == set(before)
+    after = partition_folders(spark, shown_table(spark, "month_store"), "report_month")
+    assert set(after) == set(before) and {m for m in after if after[m] != before[m]} == {"2021-02"}
+
+
+def test_a_merge_that_stops_before_the_switch_leaves_the_old_panel(spark, monkeypatch):
+    stored = spark.createDataFrame([(*_rows(spark).first()[:7], dt.date(2021, m, 1), "1", 10, m, 1, 0, 0, None, None, "0")
+                                    for m in (1, 2, 3)], PANEL_SCHEMA)
+    storage.seed_panel_store(stored, "stopped_store")
+    restated = stored.where("cases_total < 3").withColumns({"cases_total": F.lit(50).cast("long"), "_source": F.struct(
+        F.lit("2021-07-07").cast("timestamp_ntz").alias("landed_at"), F.lit(2).cast("long").alias("line_no"))})
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(partitioned_store, "_show", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            storage.merge_into_store(spark, "stopped_store", restated)
+    assert sorted(r.cases_total for r in storage.panel_store_view(spark, "stopped_store").collect()) == [1, 2, 3]
+    assert storage.merge_into_store(spark, "stopped_store", restated) == ["2021-01", "2021-02"]
+    assert sorted(r.cases_total for r in storage.panel_store_view(spark, "stopped_store").collect()) == [3, 50, 50]
 
 
 def test_each_report_index_holds_the_newest_documents_only(spark, tmp_path):
