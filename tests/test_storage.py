@@ -162,3 +162,14 @@ def test_only_the_newest_versions_of_the_panel_stay(spark, sf0001):
     folders = {(table, name.split("=")[1]) for table in tables if "_months_" in table
                for name in os.listdir(f"{spark.conf.get('spark.sql.warehouse.dir').removeprefix('file:')}/{table}") if "=" in name}
     assert folders == held
+
+
+def test_restated_figures_are_compared_without_a_broadcast(spark, tmp_path):
+    from epipanel.schema import LANDING_SCHEMA
+    t = dt.datetime(2021, 7, 7)  # a made-up extract that restates one figure
+    lines = [("f.csv", 1, "header", t), ("f.csv", 2, "Norte;AM;x;13;130001;;;2021-07-06;27;10;9;1;0;0;;;0", t)]
+    _rows(spark).withColumn("municipality_code", F.lit("130001")).write.parquet(f"{tmp_path}/case_panel.parquet")
+    spark.createDataFrame(lines, LANDING_SCHEMA).write.parquet(f"{tmp_path}/landing_lines.parquet")
+    found = storage.restatement_diff_job(spark, str(tmp_path))
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r.old_cases_total, r.new_cases_total) for r in found.collect()] == [(1, 9)]
