@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.calendar import epi_week_label
 from epipanel.operators.levels import is_national, is_not_national, is_state_row, unassigned_code
-from epipanel.operators.resolve import null_safe_join, pick_by_group, resolve_place_days
+from epipanel.operators.resolve import dealt_by, null_safe_join, pick_by_group, resolve_place_days
 from epipanel.schema import PANEL_COLUMNS, PLACE_DAY_KEY, PLACE_KEY, RESOLUTION_ORDER
 from epipanel.plans.places import national_latest_day
 from epipanel.sources.tables import read_panel
@@ -29,7 +29,8 @@ def panel_dedup(panel: DataFrame) -> DataFrame:
 
 def exact_repeats(panel: DataFrame) -> DataFrame:
     """Rows that occur more than once verbatim, with their copy count."""
-    return panel.groupBy(*PANEL_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    rows = dealt_by(panel.select(*PANEL_COLUMNS), PANEL_COLUMNS)
+    return rows.groupBy(*PANEL_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def conflicting_reports(panel: DataFrame) -> DataFrame:
