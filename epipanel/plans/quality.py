@@ -39,7 +39,7 @@ def conflicting_reports(panel: DataFrame) -> DataFrame:
     Distinct versions are counted by first grouping identical rows, which
     keeps NULL equal to NULL and collapses copies before the key shuffle.
     """
-    versions = panel.groupBy(*PANEL_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    versions = dealt_by(panel.select(*PANEL_COLUMNS), PANEL_COLUMNS).groupBy(*PANEL_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     per_key = versions.groupBy(*PLACE_DAY_KEY).agg(
         F.sum("_n").cast("bigint").alias("copies"),
         F.count(F.lit(1)).alias("versions"),

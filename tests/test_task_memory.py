@@ -10,6 +10,7 @@ from epipanel.schema import PANEL_SCHEMA
 
 @pytest.mark.parametrize("job", [
     quality.exact_repeats_job,
+    quality.conflicting_reports_job,
 ])
 def test_no_task_sorts_or_groups_the_rows_that_it_read(spark, tmp_path, job):
     row = ("Norte", "AM", "A", "13", "130001", "13001", "R", dt.date(2021, 7, 6), "27", 10, 1, 1, 0, 0, None, None, "0")
