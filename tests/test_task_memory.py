@@ -4,13 +4,14 @@ import datetime as dt
 
 import pytest
 
-from epipanel.plans import quality
+from epipanel.plans import places, quality
 from epipanel.schema import PANEL_SCHEMA
 
 
 @pytest.mark.parametrize("job", [
     quality.exact_repeats_job,
     quality.conflicting_reports_job,
+    places.approx_incidence_quantiles_job,
 ])
 def test_no_task_sorts_or_groups_the_rows_that_it_read(spark, tmp_path, job):
     row = ("Norte", "AM", "A", "13", "130001", "13001", "R", dt.date(2021, 7, 6), "27", 10, 1, 1, 0, 0, None, None, "0")
