@@ -15,6 +15,7 @@ from epipanel.schema import PANEL_SCHEMA
     places.health_region_summary_job,
     places.top_municipalities_incidence_job,
     places.metro_interior_lethality_job,
+    places.municipal_latest_job,
 ])
 def test_no_task_sorts_or_groups_the_rows_that_it_read(spark, tmp_path, job):
     row = ("Norte", "AM", "A", "13", "130001", "13001", "R", dt.date(2021, 7, 6), "27", 10, 1, 1, 0, 0, None, None, "0")
