@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epipanel.plans import storage
 from epipanel.schema import PANEL_COLUMNS, PANEL_SCHEMA
 from epipanel.sinks import partitioned_store
-from epipanel.sinks.index import index_documents
+from epipanel.sinks.index import BulkFileIndex, index_documents
 from epipanel.sinks.partitioned_store import partition_folders, shown_table
 from epipanel.sinks.topic import TopicLog
 from epipanel.sinks.versioned import read_current, replace_versioned
@@ -143,6 +143,13 @@ def test_each_report_index_holds_the_newest_documents_only(spark, tmp_path):
         assert lines.count(json.dumps({"index": {"_index": index}}, separators=(",", ":"))) == len(expected)
 
 
+def test_bulk_files_are_compressed(spark, tmp_path):
+    BulkFileIndex(str(tmp_path)).replace(spark.range(3), "numbers")
+    files = [f.name for f in (tmp_path / "numbers").glob("part-*")]
+    assert files and all(name.endswith(".gz") for name in files)
+    assert spark.read.text(f"{tmp_path}/numbers").count() == 6
+
+
 def test_only_the_newest_versions_of_the_panel_stay(spark, sf0001):
     from epipanel.sources.tables import read_landing_lines, read_panel
     panel, lines = read_panel(spark, sf0001), read_landing_lines(spark, sf0001)
