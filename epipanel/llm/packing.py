@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from functools import lru_cache
@@ -17,7 +18,11 @@ from epipanel.session import checkpoint_root
 
 PIECES = "array<struct<piece:int,start:long,length:int,ids_crc32:long>>"
 PLAN = "length int, first_rank long, end_rank long, first_sequence long, offset int"
-WORDS_KEPT = 300_000  # encoded words in a generation
+WORDS_KEPT = 200_000  # encoded words in a generation
+# Latin letters, then signs: two units to the vocabulary
+LETTERS_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+# the vocabulary writes each byte as a character of its own; those that don't print are numbered from 256
+BYTE_NAMES = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class _Words:
@@ -29,9 +34,11 @@ class _Words:
         self.recent: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
 
-    def _letters(self, word: str) -> bytes:
-        """A word of ASCII letters is one unit to the vocabulary, so its merges apply directly."""
-        return b"".join([self.codes[token.id] for token in self.tokenizer.model.tokenize(word.lower())])
+    def _unit(self, text: str) -> bytes:
+        """Letters or signs that the vocabulary doesn't split first, so its merges apply directly."""
+        if not text.isascii():
+            text = text.encode("utf-8").decode("latin-1").translate(BYTE_NAMES)
+        return b"".join([self.codes[token.id] for token in self.tokenizer.model.tokenize(text)])
 
     def with_words(self, words: set[str]) -> dict[str, bytes]:
         """The recent generation, with the given words in it."""
@@ -43,8 +50,13 @@ class _Words:
                 continue
             if word in older:
                 recent[word] = older[word]
-            elif word.isascii() and word.isalpha():
-                recent[word] = self._letters(word)
+            elif plain := LETTERS_AND_SIGNS.fullmatch(word):
+                code = b""
+                for unit in plain[1].lower(), plain[2]:
+                    if unit not in recent:
+                        recent[unit] = older.get(unit) or self._unit(unit)
+                    code += recent[unit]
+                recent[word] = code
             else:
                 others.append(word)
         for i in range(0, len(others), 20_000):

@@ -34,6 +34,15 @@ def test_ids_equal_the_tokenizers_own(vocabulary, monkeypatch):
             assert _ids(codes) == tokenizer.encode(text, add_special_tokens=False).ids, text[:50]
 
 
+def test_words_that_differ_in_case_or_closing_signs_are_merged_once(vocabulary):
+    words, tokenizer = packing._Words(vocabulary), Tokenizer.from_file(vocabulary)
+    made = ["Été,", "ÉTÉ", "été...", "Word!", "wORD", "İl.", "ŉ;", "a\u0301.", "ǅx)", "no|<", "it's", "<|endoftext|>", "Ÿ\u00adz"]
+    known = words.with_words(set(made))
+    assert {"été", "word", ",", "...", "!"} <= known.keys()
+    for word in made:
+        assert _ids(known[word]) == tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
 def test_every_document_is_packed_whole(spark, vocabulary):
     tokenizer, chosen = Tokenizer.from_file(vocabulary), random.Random(4)
     texts = [None, "", *(" ".join(["word"] * n) for n in (63, 64, 65, 200)), *(" ".join(["so it is"] * chosen.randrange(30)) for _ in range(60))]
