@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.operators.resolve import pick_by_group
+from epipanel.operators.resolve import pick_from_files
 from epipanel.sinks.tables import write_table
 from epipanel.sources.tables import read_panel
 
@@ -20,7 +20,7 @@ def small_area_rates(panel: DataFrame) -> DataFrame:
     those without deaths or population known there are left out.
     """
     reports = panel.where("state is not null and municipality_code is not null and report_date is not null")
-    latest = pick_by_group(reports, ["state", "municipality_code"], ["report_date", "deaths_total", "population"])
+    latest = pick_from_files(reports, ["state", "municipality_code"], ["report_date", "deaths_total", "population"])
     places = latest.where("deaths_total >= 0 and population > 0").withColumn("rate", F.col("deaths_total") / F.col("population"))
     means = places.groupBy("state").agg(
         (F.sum("deaths_total") / F.sum("population")).alias("mean"), F.count("*").alias("places"), F.sum("population").alias("people"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.calendar import epi_week_label
 from epipanel.operators.levels import is_national, is_not_national, is_state_row, unassigned_code
-from epipanel.operators.resolve import dealt_by, null_safe_join, pick_by_group, resolve_place_days
+from epipanel.operators.resolve import dealt_by, null_safe_join, pick_from_files, resolve_place_days
 from epipanel.schema import PANEL_COLUMNS, PLACE_DAY_KEY, PLACE_KEY, RESOLUTION_ORDER
 from epipanel.plans.places import national_latest_day
 from epipanel.sources.tables import read_panel
@@ -24,7 +24,7 @@ def panel_dedup(panel: DataFrame) -> DataFrame:
 
     NULL is a key value like any other, so reports without a date are kept too.
     """
-    return pick_by_group(panel, PLACE_DAY_KEY, RESOLUTION_ORDER, PANEL_COLUMNS).select(*PANEL_COLUMNS)
+    return pick_from_files(panel, PLACE_DAY_KEY, RESOLUTION_ORDER, PANEL_COLUMNS).select(*PANEL_COLUMNS)
 
 
 def exact_repeats(panel: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.operators.levels import is_national
-from epipanel.operators.resolve import pick_by_group
+from epipanel.operators.resolve import pick_from_files
 from epipanel.session import checkpoint_root
 from epipanel.sources.tables import read_panel
 
@@ -26,7 +26,7 @@ RESULT = "municipality_code string, probability double"
 def weekly_histories(panel: DataFrame, cutoff: dt.date) -> DataFrame:
     """Population and new cases of each municipality, week by week back from the cutoff (``cases[0]`` is the newest)."""
     known = panel.where(F.col("municipality_code").isNotNull() & (F.col("report_date") <= F.lit(cutoff)))
-    days = pick_by_group(known, ["municipality_code", "report_date"], ["cases_total", "deaths_total", "cases_new", "population"])
+    days = pick_from_files(known, ["municipality_code", "report_date"], ["cases_total", "deaths_total", "cases_new", "population"])
     weeks = days.groupBy("municipality_code", F.floor(F.datediff(F.lit(cutoff), "report_date") / 7).cast("int").alias("week")).agg(
         F.sum("cases_new").alias("cases"), F.max(F.struct("report_date", "population")).alias("latest"))
     places = weeks.groupBy("municipality_code").agg(

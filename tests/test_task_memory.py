@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from epipanel.plans import places, quality
+from epipanel.plans import places, quality, surveillance
 from epipanel.schema import PANEL_SCHEMA
 
 
@@ -16,6 +16,8 @@ from epipanel.schema import PANEL_SCHEMA
     places.top_municipalities_incidence_job,
     places.metro_interior_lethality_job,
     places.municipal_latest_job,
+    quality.panel_dedup_job,
+    surveillance.anomaly_flags_job,
 ])
 def test_no_task_sorts_or_groups_the_rows_that_it_read(spark, tmp_path, job):
     row = ("Norte", "AM", "A", "13", "130001", "13001", "R", dt.date(2021, 7, 6), "27", 10, 1, 1, 0, 0, None, None, "0")
