@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.functions.calendar import week_start
-from epipanel.operators.resolve import pick_by_group
+from epipanel.operators.resolve import pick_from_files
 from epipanel.sources.tables import read_panel
 
 CUTOFFS = (2, 6, 10, 14, 18, 22)  # weeks before the panel's last full week
@@ -31,8 +31,8 @@ def coherent_forecasts(panel: DataFrame) -> DataFrame:
         return panel.sparkSession.createDataFrame([], RESULT)
     saturday = latest - dt.timedelta((latest.weekday() - 5) % 7)
     cutoffs = F.lit([saturday - dt.timedelta(7 * weeks) for weeks in CUTOFFS])
-    days = pick_by_group(panel.where("state is not null and municipality_code is not null and report_date is not null"),
-                         ["state", "municipality_code", "report_date"], ["cases_total", "cases_new"])
+    days = pick_from_files(panel.where("state is not null and municipality_code is not null and report_date is not null"),
+                           ["state", "municipality_code", "report_date"], ["cases_total", "cases_new"])
     weekly = days.groupBy("state", "municipality_code", week_start("report_date").alias("week")).agg(
         F.coalesce(F.sum("cases_new"), F.lit(0)).alias("cases"))
     ago = F.floor(F.datediff("cutoff", "week") / 7)  # 0 in the week that the cutoff ends

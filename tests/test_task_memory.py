@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from epipanel.plans import places, quality, surveillance
+from epipanel.plans import forecasts, places, quality, surveillance
 from epipanel.schema import PANEL_SCHEMA
 
 
@@ -18,6 +18,7 @@ from epipanel.schema import PANEL_SCHEMA
     places.municipal_latest_job,
     quality.panel_dedup_job,
     surveillance.anomaly_flags_job,
+    forecasts.coherent_forecasts_job,
 ])
 def test_no_task_sorts_or_groups_the_rows_that_it_read(spark, tmp_path, job):
     row = ("Norte", "AM", "A", "13", "130001", "13001", "R", dt.date(2021, 7, 6), "27", 10, 1, 1, 0, 0, None, None, "0")
