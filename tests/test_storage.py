@@ -180,3 +180,27 @@ def test_restated_figures_are_compared_without_a_broadcast(spark, tmp_path):
     found = storage.restatement_diff_job(spark, str(tmp_path))
     assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
     assert [(r.old_cases_total, r.new_cases_total) for r in found.collect()] == [(1, 9)]
+
+
+def test_a_merge_shuffles_stored_and_new_rows_once(spark, monkeypatch):
+    panel = _rows(spark)
+    plans = []
+    replace = storage.replace_partitions
+    monkeypatch.setattr(storage, "replace_partitions", lambda df, *a: (plans.append(df), replace(df, *a))[1])
+    storage.seed_panel_store(panel, "shuffled_once")
+    later = panel.withColumn("cases_total", F.lit(7).cast("long")).withColumn("_source", F.struct(
+        F.lit("2021-07-07").cast("timestamp_ntz").alias("landed_at"), F.lit(2).cast("long").alias("line_no")))
+    storage.merge_into_store(spark, "shuffled_once", later)
+    assert plans[0]._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert [r.cases_total for r in storage.panel_store_view(spark, "shuffled_once").collect()] == [7] * len(ODD_NAMES)
+
+
+def test_an_older_extract_leaves_every_copy_of_a_newer_row(spark):
+    def source(day):
+        return F.struct(F.lit(day).cast("timestamp_ntz").alias("landed_at"), F.lit(2).cast("long").alias("line_no"))
+
+    row = _rows(spark).limit(1)
+    stored = row.union(row).select("*", source("2021-07-08").alias("_source"))
+    for day, cases in (("2021-07-07", [1, 1]), ("2021-07-08", [5]), ("2021-07-09", [5])):
+        new = row.withColumns({"cases_total": F.lit(5).cast("long"), "_source": source(day)})
+        assert [r.cases_total for r in storage.upserted(stored, new).collect()] == cases
