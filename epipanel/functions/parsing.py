@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_PATTERN = r"\A-?[0-9]+\z"
@@ -63,3 +63,12 @@ def strip_byte_order_mark(line: Column) -> Column:
 def split_fields(line: Column, sep: str = ";") -> Column:
     """Split a line on a literal separator, keeping empty trailing fields."""
     return F.split(line, re.escape(sep), -1)
+
+
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with further columns, each computed once per row.
+
+    Spark copies the expression of a plain column to every place that refers to it, so a line would be split
+    again for each field and each test of it. A generator's output is computed before it is used.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.functions.parsing import empty_as_null, split_fields, strip_carriage_return
+from epipanel.functions.parsing import computed_once, empty_as_null, split_fields, strip_carriage_return
 from epipanel.schema import DATE_FIELD_POSITION, INTEGER_FIELD_POSITIONS, PANEL_COLUMNS
 from epipanel.sinks.tables import write_table
 from epipanel.sources.extract import quarantine_lines
@@ -36,9 +36,9 @@ def repair_lines(quarantined: DataFrame, sep: str = ";", keep: tuple[str, ...] =
     can be read in more than one way, have NULL there. The line's text is kept in both cases,
     and so are the columns named in ``keep``.
     """
-    fields = split_fields(strip_carriage_return(F.col("line")), sep)
-    split = quarantined.select("file_name", "line_no", "reason", "line", *keep, *[
-        F.coalesce(F.get(fields, i), F.lit("")).alias(name) for i, name in enumerate(PANEL_COLUMNS)])
+    fields = computed_once(quarantined, _fields=split_fields(strip_carriage_return(F.col("line")), sep))
+    split = fields.select("file_name", "line_no", "reason", "line", *keep, *[
+        F.coalesce(F.get("_fields", i), F.lit("")).alias(name) for i, name in enumerate(PANEL_COLUMNS)])
     integers = [PANEL_COLUMNS[i - 1] for i in INTEGER_FIELD_POSITIONS]
     date = PANEL_COLUMNS[DATE_FIELD_POSITION - 1]
     sound = F.col("reason").isin("bad_integer", "bad_date") & certain_date(F.col(date)).isNotNull()
@@ -50,7 +50,7 @@ def repair_lines(quarantined: DataFrame, sep: str = ";", keep: tuple[str, ...] =
             return certain_digits(F.col(name)).try_cast("bigint")
         return certain_date(F.col(name)) if name == date else empty_as_null(F.col(name))
 
-    return split.withColumn("_sound", sound).select(
+    return computed_once(split, _sound=sound).select(
         "file_name", "line_no", F.when(F.col("_sound"), "repaired").otherwise("rejected").alias("status"), "reason",
         "line", *keep, *[F.when(F.col("_sound"), value(name)).alias(name) for name in PANEL_COLUMNS])
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from epipanel.functions.parsing import (
     INTEGER_PATTERN,
+    computed_once,
     empty_as_null,
     is_exact_date,
     parse_date,
@@ -73,16 +74,15 @@ def parse_landed_lines(lines: DataFrame, sep: str = ";", keep: tuple[str, ...] =
     landed_at).
     """
     text = strip_carriage_return(F.col("line"))
-    data = lines.where(F.col("line_no") > 1).withColumn("_text", text).where(F.col("_text") != "")
-    keep_cols = [F.col(c) for c in keep]
-    split = data.select(split_fields(F.col("_text"), sep).alias("_fields"), *keep_cols)
-    raw = split.select(*[empty_as_null(F.get(F.col("_fields"), i)).alias(f"_raw{i}")
-                         for i in range(len(PANEL_FIELDS))], *keep_cols)
-    typed = [_typed_field(F.col(f"_raw{i}"), dtype).alias(name) for i, (name, dtype) in enumerate(PANEL_FIELDS)]
-    # The record is emitted by a generator so that the line is split once:
-    # filters on parsed fields stay above it instead of being rewritten into
-    # the scan with the split repeated for every field they test.
-    return raw.select(F.inline(F.array(F.struct(*typed))), *keep_cols)
+    data = lines.where(F.col("line_no") > 1).select(text.alias("_text"), *keep).where(F.col("_text") != "")
+    split = computed_once(data, _fields=split_fields(F.col("_text"), sep))
+    # One expression reads all integer fields: code that spells out each of them grows too long for Java to compile.
+    first = INTEGER_FIELD_POSITIONS[0]
+    split = computed_once(split, _numbers=F.transform(F.slice("_fields", first, len(INTEGER_FIELD_POSITIONS)), parse_long))
+    typed = {name: F.get("_numbers", i - first) if i in INTEGER_FIELD_POSITIONS
+             else _typed_field(empty_as_null(F.get("_fields", i - 1)), dtype) for i, (name, dtype) in enumerate(PANEL_FIELDS, 1)}
+    # Filters on parsed fields stay above the parsing instead of repeating it for every field they test.
+    return computed_once(split, **typed).select(*PANEL_COLUMNS, *keep)
 
 
 def header_audit(lines: DataFrame, sep: str = ";") -> DataFrame:
@@ -117,9 +117,10 @@ def check_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
                      .groupBy("file_name")
                      .agg(F.max(F.size(split_fields(strip_carriage_return(F.col("line")), sep))).alias("_hdr")))
     # one small row per file, so the lines stay where they are
-    data = lines.where(F.col("line_no") > 1).join(F.broadcast(header_fields), "file_name", "left")
-    text = strip_carriage_return(F.col("line"))
-    fields = split_fields(text, sep)
+    data = computed_once(lines.where(F.col("line_no") > 1).join(F.broadcast(header_fields), "file_name", "left"),
+                         _text=strip_carriage_return(F.col("line")))
+    data = computed_once(data, _fields=split_fields(F.col("_text"), sep))
+    text, fields = F.col("_text"), F.col("_fields")
     bad_int = None
     for pos in INTEGER_FIELD_POSITIONS:
         f = F.coalesce(F.get(fields, pos - 1), F.lit(""))
@@ -130,7 +131,7 @@ def check_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
               .when(~F.coalesce(F.size(fields) == F.col("_hdr"), F.lit(False)), F.lit("field_count"))
               .when(bad_int, F.lit("bad_integer"))
               .when(~date_ok, F.lit("bad_date")))
-    return data.select("file_name", "line_no", reason.alias("reason"), "line", "landed_at")
+    return computed_once(data, reason=reason).select("file_name", "line_no", "reason", "line", "landed_at")
 
 
 def quarantine_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
@@ -138,12 +139,6 @@ def quarantine_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
     return check_lines(lines, sep).where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
 
 
-def valid_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
-    """Data lines that pass every check, unchanged."""
-    return check_lines(lines, sep).where(F.col("reason").isNull()).select("file_name", "line_no", "line", "landed_at")
-
-
-
 def raw_file_audit(spark: SparkSession, path: str) -> DataFrame:
     """Per raw file of a dataset path or glob: bytes on storage, lines, and data lines after the header.
 

@@ -108,3 +108,16 @@ def test_checked_lines_split_into_quarantine_and_valid(spark, sf0001):
     data = read_landing_lines(spark, sf0001).where("line_no > 1")
     assert quarantined.count() + valid.count() == data.count()
     assert valid.exceptAll(data.select(*valid.columns)).count() == 0
+
+
+def test_each_line_is_split_once(spark):
+    from epipanel.plans.repair import repair_lines
+    from epipanel.sources.extract import parse_landed_lines
+    lines = _lines(spark, [("a.csv", 1, HEADER), ("a.csv", 2, "Norte;AM")])
+
+    def splits(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("split(")
+
+    assert splits(parse_landed_lines(lines)) == 1
+    assert splits(quarantine_lines(lines)) == 2  # the header's fields are counted too
+    assert splits(repair_lines(quarantine_lines(lines))) == 3
