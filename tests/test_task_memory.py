@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from epipanel.operators.resolve import dealt_by
 from epipanel.plans import forecasts, places, quality, surveillance
 from epipanel.schema import PANEL_SCHEMA
 
@@ -28,6 +29,13 @@ def test_no_task_sorts_or_groups_the_rows_that_it_read(spark, tmp_path, job):
     assert "Sort" not in first_steps and "Aggregate" not in first_steps
 
 
+def test_more_rows_are_dealt_to_more_tasks(spark):
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.range(100 * tasks)
+    assert dealt_by(rows, ["id"]).rdd.getNumPartitions() == tasks
+    assert dealt_by(rows, ["id"], rows_per_task=25).rdd.getNumPartitions() == 4 * tasks
+
+
 def test_clustering_reads_the_panel_once(spark, tmp_path):
     rows = [("Norte", "AM", "A", "13", code, "13001", "R", dt.date(2021, 7, day), "27", 10, day, 1, 0, 0, None, None, "0")
             for code in ("130001", "130002") for day in (6, 20)]
